@@ -1,0 +1 @@
+"""Stream jobs."""
