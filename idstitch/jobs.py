@@ -20,7 +20,8 @@ from idstitch.operators import encode, graph, outliers, prepare
 from idstitch.plans import feed, pipeline, quality, reports, runs
 from idstitch.sources import known_ids as known
 from idstitch.sources import store, uploads
-from idstitch.sources.pairs import PAIR_COLUMNS, load_table, materialize, normalize_pairs, type_pair_lines
+from idstitch.streaming import pairs as streams
+from idstitch.sources.pairs import LABELLED_PAIR_SCHEMA, UPLOAD_LINE_SCHEMA, PAIR_COLUMNS, load_table, materialize, normalize_pairs, type_pair_lines
 
 STANDARD = dict(as_of="2025-07-01", window_days=720, z_threshold=3.0, match_on="value")
 BY_TYPE = dict(STANDARD, match_on="value_type")
@@ -413,3 +414,60 @@ def late_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.duplicate_files(load_table(spark, tables_dir, "pair_uploads"))
 
+
+
+# --- streams -----------------------------------------------------------------
+
+
+def _pair_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = streams.single_file_glob(f"{tables_dir.rstrip('/')}/id_pairs.parquet")
+    return streams.file_stream(spark, path, LABELLED_PAIR_SCHEMA)
+
+
+def _upload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = streams.single_file_glob(f"{tables_dir.rstrip('/')}/pair_uploads.parquet")
+    return streams.file_stream(spark, path, UPLOAD_LINE_SCHEMA)
+
+
+def stream_pairs_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = store.work_dir(spark, "stream-pairs")
+    streams.stream_pairs_to_store(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return streams.read_batches(spark, f"{out}/pairs", LABELLED_PAIR_SCHEMA)
+
+
+def stream_identifier_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = store.work_dir(spark, "stream-first-seen")
+    streams.stream_identifier_first_seen(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return streams.read_upserts(spark, f"{out}/summary", streams.FIRST_SEEN_SCHEMA, ["value", "type"])
+
+
+def stream_hourly_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = store.work_dir(spark, "stream-hourly")
+    streams.stream_hourly_pair_counts(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return streams.read_upserts(spark, f"{out}/hourly", streams.HOURLY_SCHEMA, ["window_start", "edge_source"])
+
+
+def stream_hub_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = store.work_dir(spark, "stream-hubs")
+    streams.stream_hub_alerts(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return streams.hub_alerts(spark, out)
+
+
+def stream_upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = store.work_dir(spark, "stream-quarantine")
+    streams.stream_upload_quarantine(_upload_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return streams.quarantined_lines(spark, out)
+
+
+def stream_incremental_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = store.work_dir(spark, "stream-groups")
+    streams.stream_incremental_groups(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
+    return streams.incremental_groups(spark, out)
+
+
+def stream_windowed_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = store.work_dir(spark, "stream-window")
+    streams.stream_windowed_resolution(
+        _pair_stream(spark, tables_dir), out, f"{out}/_checkpoint", **STANDARD
+    )
+    return streams.windowed_groups(spark, out)
