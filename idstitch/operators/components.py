@@ -88,10 +88,15 @@ def min_label_components(
     """Label each node with the smallest node number of its connected component.
 
     ``links`` has columns ``(a, b)`` (undirected, any order, self-links
-    ignored); ``nodes`` (column ``node``) adds isolated nodes. Each round a
-    node takes the minimum of its own and its neighbours' labels, then jumps
-    to the label of its label. Raises ``NotConvergedError`` rather than return
-    a partial answer.
+    ignored); ``nodes`` (column ``node``) adds isolated nodes. Raises
+    ``NotConvergedError`` rather than return a partial answer.
+
+    Each round a node takes the minimum of its own and its neighbours'
+    labels; a node whose label dropped also hands the new label to its old
+    label (hooking, as in Shiloach-Vishkin); then every node jumps to the
+    label of its label. Regions that touch merge within a round, so the
+    number of rounds grows with the logarithm of the component size rather
+    than with its diameter.
     """
     spark = links.sparkSession
     pairs = links.where(F.col("a") != F.col("b"))
@@ -134,8 +139,16 @@ def min_label_components(
         prop = msgs.unionByName(own).groupBy("node").agg(
             F.min("label").alias("label"), F.max("own").alias("own")
         )
-        target = prop.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
-        jumped = prop.join(target, prop["label"] == target["_t"]).select(
+        # Hooking: a node that found a smaller label passes it to its old label,
+        # so every node still pointing there follows in the jump below.
+        hooks = prop.where(F.col("label") < F.col("own")).select(
+            F.col("own").alias("node"), "label", F.lit(None).cast("long").alias("own")
+        )
+        hooked = prop.unionByName(hooks).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("own").alias("own")
+        )
+        target = hooked.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
+        jumped = hooked.join(target, hooked["label"] == target["_t"]).select(
             "node", F.col("_tl").alias("label"), (F.col("_tl") != F.col("own")).alias("changed")
         )
         obs = Observation()
