@@ -105,9 +105,7 @@ def ingest_uploads(lines: DataFrame, store_dir: str) -> DataFrame:
 
 def late_rows(accepted: DataFrame, max_lag_days: int = 7) -> DataFrame:
     """Accepted lines observed more than ``max_lag_days`` before loading, or after it."""
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(
-        F.col("observed_at").cast("timestamp")
-    )
+    micros = F.timestamp_diff("MICROSECOND", F.col("observed_at"), F.col("loaded_at"))
     lag = (micros / F.lit(86_400_000_000)).cast("long")
     return accepted.select(
         "file_name", "line_no", "loaded_at", "observed_at", lag.alias("lag_days")
@@ -132,10 +130,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     ).where(F.col("n_deliveries") >= 2)
     multi = once.join(per_file.select("file_name", "first_loaded_at"), "file_name")
     first = multi.where(F.col("loaded_at") == F.col("first_loaded_at")).select(
-        "file_name", "line_no", *[F.col(c).alias(f"_f_{c}") for c in fields]
+        "file_name", "line_no", F.lit(True).alias("_in_first"), *[F.col(c).alias(f"_f_{c}") for c in fields]
     )
     later = multi.where(F.col("loaded_at") != F.col("first_loaded_at"))
-    same = F.lit(True)
+    same = F.col("_in_first").isNotNull()
     for c in fields:
         same = same & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
     matched = later.join(first, ["file_name", "line_no"], "left").groupBy("file_name", "loaded_at").agg(
