@@ -5,7 +5,7 @@ t AS (SELECT *, regexp_replace("timestamp", '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '',
 m AS (SELECT *, regexp_extract(ts, '^(\d{4})-(\d{2})-(\d{2})[ T](\d{1,2}):(\d{2}):(\d{2})(\.\d{1,6})?$',
                                ['y', 'mo', 'd', 'h', 'mi', 's', 'f']) AS g
       FROM t),
-p AS (SELECT *, CASE WHEN g.y <> '' AND CAST(g.h AS INT) <= 23 AND CAST(g.mi AS INT) <= 59 AND CAST(g.s AS INT) <= 59
+p AS (SELECT *, CASE WHEN g.y <> '' AND TRY_CAST(g.h AS INT) <= 23 AND TRY_CAST(g.mi AS INT) <= 59 AND TRY_CAST(g.s AS INT) <= 59
                      THEN TRY_CAST(g.y || '-' || g.mo || '-' || g.d || ' ' || lpad(g.h, 2, '0') || ':' || g.mi || ':'
                                    || g.s || g.f AS TIMESTAMP) END AS observed_at
       FROM m),
