@@ -1,6 +1,7 @@
 """Group-based reports against the plain-Python resolution in ``tests.brute``.
 
-The sf0.001 tables are resolved both ways; a second, made-up table with a
+The sf0.001 tables are resolved both ways (also under every stored run
+setting); a second, made-up table with a
 placeholder hub exercises the outlier reports, since the shipped tables carry
 no edge beyond the standard threshold.
 """
@@ -8,10 +9,12 @@ no edge beyond the standard threshold.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from idstitch import jobs
@@ -216,3 +219,34 @@ def test_outlier_reports_on_hub(spark):
                   for r in reports.outlier_merge_impact(res).collect()}
     assert got_impact == expected_impact
     assert got_impact[("unknown", "email")] == (15, 5)
+
+
+def test_run_settings(spark, sf0001, rows):
+    settings = pq.read_table(os.path.join(sf0001, "run_settings.parquet")).to_pylist()
+    expected_summary, expected_rows = {}, {}
+    for s in settings:
+        thr = s["z_threshold"]
+        thr = None if thr is None or math.isnan(thr) else thr
+        ref = brute.resolve(rows, as_of=str(s["as_of"]), window_days=s["window_days"], z_threshold=thr,
+                            match_on=s["match_on"])
+        out = set()
+        for a, b in ref.edges:
+            for x in (a, b):
+                ident = ref.ident(x)
+                out.add((ident, None if ref.outlier[(a, b)] else ref.lookup[ident]))
+        expected_rows[s["run_id"]] = out
+        expected_summary[s["run_id"]] = (len(ref.window), len(ref.node_id), len(ref.edges),
+                                         sum(ref.outlier.values()), len(set(ref.lookup.values())), len(out))
+    got = {r["run_id"]: (r["n_rows"], r["n_identifiers"], r["n_edges"], r["n_outlier_edges"], r["n_groups"],
+                         r["n_output_rows"])
+           for r in jobs.run_settings_summary(spark, sf0001).collect()}
+    assert got == expected_summary
+
+    per_run = defaultdict(list)
+    for r in jobs.resolve_all_run_settings(spark, sf0001).collect():
+        per_run[r["run_id"]].append(r)
+    for run_id, out in expected_rows.items():
+        members = lookup_members(per_run[run_id])
+        got_rows = {((r["value"], r["type"]), None if r["group_id"] is None else members[(r["value"], r["type"])])
+                    for r in per_run[run_id]}
+        assert got_rows == out and len(per_run[run_id]) == len(out), run_id
