@@ -1,7 +1,7 @@
 """Group-based reports against the plain-Python resolution in ``tests.brute``.
 
 The sf0.001 tables are resolved both ways (also under every stored run
-setting); a second, made-up table with a
+setting, and as streams); a second, made-up table with a
 placeholder hub exercises the outlier reports, since the shipped tables carry
 no edge beyond the standard threshold.
 """
@@ -20,7 +20,7 @@ import pytest
 from idstitch import jobs
 from idstitch.plans import pipeline, reports
 from tests import brute
-from tests.helpers import pairs_df
+from tests.helpers import UnionFind, pairs_df
 
 
 @pytest.fixture(scope="module")
@@ -229,11 +229,7 @@ def test_run_settings(spark, sf0001, rows):
         thr = None if thr is None or math.isnan(thr) else thr
         ref = brute.resolve(rows, as_of=str(s["as_of"]), window_days=s["window_days"], z_threshold=thr,
                             match_on=s["match_on"])
-        out = set()
-        for a, b in ref.edges:
-            for x in (a, b):
-                ident = ref.ident(x)
-                out.add((ident, None if ref.outlier[(a, b)] else ref.lookup[ident]))
+        out = _output_rows(ref)
         expected_rows[s["run_id"]] = out
         expected_summary[s["run_id"]] = (len(ref.window), len(ref.node_id), len(ref.edges),
                                          sum(ref.outlier.values()), len(set(ref.lookup.values())), len(out))
@@ -250,3 +246,53 @@ def test_run_settings(spark, sf0001, rows):
         got_rows = {((r["value"], r["type"]), None if r["group_id"] is None else members[(r["value"], r["type"])])
                     for r in per_run[run_id]}
         assert got_rows == out and len(per_run[run_id]) == len(out), run_id
+
+
+def _output_rows(ref: brute.Run) -> set:
+    """Groups output of a run: each end of a Normal edge with its group, outlier ends with None."""
+    out = set()
+    for a, b in ref.edges:
+        for x in (a, b):
+            ident = ref.ident(x)
+            out.add((ident, None if ref.outlier[(a, b)] else ref.lookup[ident]))
+    return out
+
+
+def _as_members(rows_out) -> set:
+    members = lookup_members(rows_out)
+    return {((r["value"], r["type"]), None if r["group_id"] is None else members[(r["value"], r["type"])])
+            for r in rows_out}
+
+
+def test_stream_windowed_resolution_matches_batch(spark, sf0001, standard):
+    got = jobs.stream_windowed_resolution(spark, sf0001).collect()
+    assert _as_members(got) == _output_rows(standard)
+    assert len(got) == len(_output_rows(standard))
+
+
+def test_stream_incremental_groups_match_all_history(spark, sf0001, rows):
+    # No window and no flagging: every row with both values counts, whatever its time.
+    idents = {(r["node_1"], r["type_1"]) for r in rows} | {(r["node_2"], r["type_2"]) for r in rows}
+    ids = {k: i for i, k in enumerate(sorted(idents, key=brute.text_key))}
+    inv = {i: k for k, i in ids.items()}
+    by_value = defaultdict(list)
+    for v, t in idents:
+        if v is not None:
+            by_value[v].append((v, t))
+    uf = UnionFind()
+    for r in rows:
+        if r["node_1"] is None or r["node_2"] is None:
+            continue
+        left, right = by_value[r["node_1"]], by_value[r["node_2"]]
+        for x in left:
+            uf.union(ids[x], ids[right[0]])
+        for y in right:
+            uf.union(ids[left[0]], ids[y])
+    expected = {}
+    for g in uf.groups():
+        members = frozenset(inv[i] for i in g)
+        for m in members:
+            expected[m] = members
+    got = jobs.stream_incremental_groups(spark, sf0001).collect()
+    assert lookup_members(got) == expected
+    assert len(got) == len(expected)
