@@ -296,3 +296,17 @@ def test_stream_incremental_groups_match_all_history(spark, sf0001, rows):
     got = jobs.stream_incremental_groups(spark, sf0001).collect()
     assert lookup_members(got) == expected
     assert len(got) == len(expected)
+
+
+def test_connected_component_labels(spark, sf0001, standard):
+    # Seed label of an edge = its rank among all edges by (src, dst); a node's
+    # group is the smallest seed label of a Normal edge in its component.
+    seed = {e: i + 1 for i, e in enumerate(standard.edges)}
+    smallest: dict = {}
+    for e, label in seed.items():
+        if not standard.outlier[e]:
+            members = standard.lookup[standard.ident(e[0])]
+            smallest[members] = min(smallest.get(members, label), label)
+    expected = {standard.node_id[m]: label for members, label in smallest.items() for m in members}
+    got = {r["node_id"]: r["group_id"] for r in jobs.connected_components(spark, sf0001).collect()}
+    assert got == expected
