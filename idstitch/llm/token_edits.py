@@ -123,13 +123,16 @@ def count_after_edits(
             text, tree, encoded = text or "", TokenTree.load(data), 0
             before = int(tree.tokens[1])
             for edit in edits if edits is not None else ():
-                if edit is not None:
-                    text, n = apply_edit(
-                        text, tree, edit["start"] or 0, edit["end"] or 0, edit["new"] or "", encoder
-                    )
-                    encoded += n
+                text, n = apply_edit(text, tree, edit["start"], edit["end"], edit["new"], encoder)
+                encoded += n
             out.append((before, int(tree.tokens[1]), encoded, text, tree.dump()))
         return pd.DataFrame(out, columns=["tokens_before", "tokens_after", "encoded_chars", "text_after", "tree_after"])
 
+    edits = F.col(edits) if isinstance(edits, str) else edits
+    whole = F.transform(F.filter(edits, lambda e: e.isNotNull()), lambda e: F.struct(
+        F.coalesce(e["start"], F.lit(0)).cast("int").alias("start"),
+        F.coalesce(e["end"], F.lit(0)).cast("int").alias("end"),
+        F.coalesce(e["new"], F.lit("")).alias("new"),
+    ))
     kind = "tokens_before long, tokens_after long, encoded_chars long, text_after string, tree_after binary"
-    return F.pandas_udf(run, kind)(text, tree, edits)
+    return F.pandas_udf(run, kind)(text, tree, whole)
