@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,36 +52,51 @@ NOTICES = (
 )
 
 
-def _licence_words(text: Column, vocabulary: list[str]) -> tuple[Column, Column]:
-    """(number of words, ``(at, word)`` of the words in the vocabulary)."""
-    parts = F.split(F.coalesce(text, F.lit("")), _BETWEEN)
+def _licence_words(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Replace ``text`` by ``n_words`` and ``found``: ``(at, word)`` of the words in the vocabulary.
+
+    The split text is a column of its own: inside a lambda function, an
+    expression would be computed again for each word.
+    """
+    parts = F.col("parts")
     # Separators at either end leave an empty part there.
     lead = F.when(parts[0] == "", 1).otherwise(0)
     trail = F.when((F.size(parts) > 1) & (F.element_at(parts, -1) == ""), 1).otherwise(0)
+    split = rows.withColumn("parts", F.split(F.coalesce("text", F.lit("")), _BETWEEN)).drop("text")
+    split = split.withColumn("lead", lead).withColumn("n_words", (F.size(parts) - F.col("lead") - trail).cast("long"))
     places = F.array_compact(F.transform(
-        parts, lambda w, i: F.when(F.lower(w).isin(vocabulary), F.struct((i - lead).alias("at"), F.lower(w).alias("word")))
+        parts,
+        lambda w, i: F.when(F.lower(w).isin(vocabulary), F.struct((i - F.col("lead")).alias("at"), F.lower(w).alias("word"))),
     ))
-    return (F.size(parts) - lead - trail).cast("long"), places
+    return split.withColumn("found", places).drop("parts", "lead")
 
 
-def _stands(found: Column, start: Column, words: list[str], first: int = 0) -> Column:
-    """Whether ``words`` stand at ``start + first`` and the places after it."""
-    there = [
-        F.array_contains(found, F.struct((start + (first + i)).cast("int").alias("at"), F.lit(w).alias("word")))
+def _places(words: list[str], first: int, rarity: dict[str, float]) -> Column:
+    """Array of ``(step, word, weight)``: the words and how far from a start they stand."""
+    return F.array(*[
+        F.struct(F.lit(first + i).alias("step"), F.lit(w).alias("word"), F.lit(rarity[w]).alias("weight"))
         for i, w in enumerate(words)
-    ]
-    return reduce(lambda a, b: a & b, there)
+    ])
+
+
+def _is_there(found: Column, start: Column, place: Column) -> Column:
+    return F.array_contains(found, F.struct((start + place["step"]).alias("at"), place["word"].alias("word")))
 
 
 def _proposed(found: Column, notice: Notice, rarity: dict[str, float]) -> Column:
-    """Starts of the key phrase, found from its rarest word and confirmed word for word."""
+    """Starts of the key phrase, found from its rarest word and confirmed word for word.
+
+    The words are looked for from the rarest down, so most places end at the second.
+    """
     key = notice.key.split()
     order = sorted(range(len(key)), key=lambda i: (-rarity[key[i]], i))
-    rarest, second = order[0], order[1]
+    rarest = order[0]
     anchors = F.filter(found, lambda x: x["word"] == key[rarest])
+    others = F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(key[i]).alias("word")) for i in order[1:]
+    ])
     starts = F.transform(anchors, lambda x: x["at"] - rarest)
-    near = F.filter(starts, lambda s: _stands(found, s, [key[second]], second))
-    return F.filter(near, lambda s: _stands(found, s, key))
+    return F.filter(starts, lambda s: F.forall(others, lambda place: _is_there(found, s, place)))
 
 
 def _share(found: Column, starts: Column, notice: Notice, rarity: dict[str, float]) -> Column:
@@ -90,13 +104,11 @@ def _share(found: Column, starts: Column, notice: Notice, rarity: dict[str, floa
     words, key = notice.text.split(), notice.key.split()
     offset = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
     total = sum(rarity[w] for w in words)
+    places = _places(words, -offset, rarity)
 
     def at(start: Column) -> Column:
-        parts = [
-            F.when(_stands(found, start, [w], i - offset), F.lit(rarity[w] / total)).otherwise(F.lit(0.0))
-            for i, w in enumerate(words)
-        ]
-        return reduce(lambda a, b: a + b, parts)
+        there = F.filter(places, lambda place: _is_there(found, start, place))
+        return F.aggregate(there, F.lit(0.0), lambda a, place: a + place["weight"]) / total
 
     return F.coalesce(F.array_max(F.transform(starts, at)), F.lit(0.0))
 
@@ -115,9 +127,9 @@ def scan_licenses(df: DataFrame, text_col: str = "text", notices: tuple[Notice,
     vocabulary = sorted({w for n in notices for w in [*n.text.split(), *n.key.split()]})
     added = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     kept = [c for c in df.columns if c.lower() not in (*added, text_col.lower())]
-    n_words, places = _licence_words(F.col(f"`{text_col}`").cast("string"), vocabulary)
     row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept])
-    index = written(df.select(row.alias("row"), n_words.alias("n_words"), places.alias("found")), "license-index")
+    texts = df.select(row.alias("row"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    index = written(_licence_words(texts, vocabulary), "license-index")
     counts = index.select(F.explode(F.array_distinct("found.word")).alias("word")).groupBy("word").count()
     known = dict(map(tuple, counts.collect()))  # a row per word of the notices
     total = index.count()
