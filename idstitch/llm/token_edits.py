@@ -28,25 +28,33 @@ class TokenTree:
         self.chars, self.tokens = chars, tokens
         self.leaves = len(chars) // 2
 
+    @classmethod
+    def over(cls, leaves: np.ndarray) -> TokenTree:
+        """The tree over leaves given as two rows: characters and tokens."""
+        size = 1 << max(0, leaves.shape[1] - 1).bit_length()
+        sums = np.zeros((2, 2 * size), "i4")
+        sums[:, size : size + leaves.shape[1]] = leaves
+        while size > 1:
+            half = size // 2
+            sums[:, half:size] = sums[:, size : 2 * size].reshape(2, half, 2).sum(axis=2)
+            size = half
+        return cls(*sums)
+
     @classmethod
     def of(cls, text: str, encoder: PieceEncoder) -> TokenTree:
         parts = encoder.split(text)
-        leaves = 1 << max(0, len(parts) - 1).bit_length()
-        sums = np.zeros((2, 2 * leaves), "i4")
-        sums[0, leaves : leaves + len(parts)] = list(map(len, parts))
-        sums[1, leaves : leaves + len(parts)] = [len(ids) // 2 for ids in encoder.encode_pieces(parts)]
-        while leaves > 1:
-            half = leaves // 2
-            sums[:, half:leaves] = sums[:, leaves : 2 * leaves].reshape(2, half, 2).sum(axis=2)
-            leaves = half
-        return cls(*sums)
+        tokens = [len(ids) // 2 for ids in encoder.encode_pieces(parts)]
+        return cls.over(np.array([list(map(len, parts)), tokens], "i4"))
 
     @classmethod
     def load(cls, data: bytes) -> TokenTree:
-        return cls(*np.frombuffer(data, "<i4").reshape(2, -1).copy())
+        return cls.over(np.frombuffer(data, "<i4").reshape(2, -1))
 
     def dump(self) -> bytes:
-        return np.stack([self.chars, self.tokens]).astype("<i4").tobytes()
+        """The leaves that hold text; the sums above them follow from these."""
+        leaves = np.stack([self.chars, self.tokens])[:, self.leaves :].astype("<i4")
+        filled = leaves[:, leaves[0] > 0]
+        return (filled if filled.size else leaves[:, :1]).tobytes()
 
     def leaf_at(self, place: int) -> tuple[int, int]:
         """(leaf, its start) of the character at ``place``; the last leaf with text beyond the end."""
@@ -107,10 +115,12 @@ def token_tree(text: str | Column, vocabulary: str | None = None) -> Column:
 
 
 def count_after_edits(
-    text: str | Column, tree: str | Column, edits: str | Column, vocabulary: str | None = None
+    text: str | Column, tree: str | Column, edits: str | Column, vocabulary: str | None = None,
+    *, keep: bool = True,
 ) -> Column:
     """Struct ``(tokens_before, tokens_after, encoded_chars, text_after, tree_after)``.
 
+    Without ``keep`` the last two are NULL, for when only the counts matter.
     ``edits`` is an array of ``(start, end, new)``, applied in order; each
     counts characters in the text that the edits before it left. A NULL array
     or edit changes nothing, and NULL in an edit counts as 0 or an empty text.
@@ -125,7 +135,8 @@ def count_after_edits(
             for edit in edits if edits is not None else ():
                 text, n = apply_edit(text, tree, edit["start"], edit["end"], edit["new"], encoder)
                 encoded += n
-            out.append((before, int(tree.tokens[1]), encoded, text, tree.dump()))
+            after = (text, tree.dump()) if keep else (None, None)
+            out.append((before, int(tree.tokens[1]), encoded, *after))
         return pd.DataFrame(out, columns=["tokens_before", "tokens_after", "encoded_chars", "text_after", "tree_after"])
 
     edits = F.col(edits) if isinstance(edits, str) else edits
