@@ -10,27 +10,31 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from idstitch.functions.columns import parse_pair_time
 from idstitch.operators import components as cc
 from idstitch.operators import encode, outliers, prepare
 from idstitch.plans import pipeline
+from idstitch.sources import store
 from idstitch.sources.pairs import read_pairs_csv
+from idstitch.streaming.pairs import hour_start
 from tests.helpers import T0, chain, null_rows, pairs_df, partition_of
 
 D = dt.datetime
 
-# Two chains with the shape of the original sample, customer ids to emails:
-#   quin - 212 - dora - 213      and      bert - 223 - anna - 889 - carl - 556 - pia
-SAMPLE = [
-    ("223", "customer_id", "anna@x.test", "email", D(2024, 11, 20, 9, 0, 0)),
-    ("223", "customer_id", "bert@x.test", "email", D(2024, 12, 20, 9, 0, 0)),
-    ("556", "customer_id", "carl@x.test", "email", D(2025, 1, 20, 9, 0, 0)),
-    ("212", "customer_id", "quin@x.test", "email", D(2024, 10, 26, 9, 0, 0)),
-    ("212", "customer_id", "dora@x.test", "email", D(2024, 10, 26, 9, 0, 0)),
-    ("213", "customer_id", "dora@x.test", "email", D(2024, 10, 26, 9, 0, 0)),
-    ("889", "customer_id", "anna@x.test", "email", D(2024, 10, 26, 9, 0, 0)),
-    ("889", "customer_id", "carl@x.test", "email", D(2024, 10, 26, 9, 0, 0)),
-    ("556", "customer_id", "pia@x.test", "email", D(2024, 10, 26, 9, 0, 0)),
+# Three groups: a ring of four identifiers, a shop tablet with five visitors, and a pair.
+RING = [
+    ("tab-07", "device_id", "rae@ring.test", "email", D(2023, 3, 5, 18, 4, 9)),
+    ("+49 30 5550", "phone", "rae@ring.test", "email", D(2023, 8, 14, 7, 30, 0)),
+    ("+49 30 5550", "phone", "L-88", "loyalty_id", D(2023, 11, 2, 12, 0, 1)),
+    ("tab-07", "device_id", "L-88", "loyalty_id", D(2023, 3, 6, 0, 0, 0)),
 ]
+VISITORS = [("shop-tablet", "device_id", f"visitor{n}@shop.test", "email", D(2023, 6, n, 10, n, 0)) for n in range(1, 6)]
+PAIR = [("L-01", "loyalty_id", "zoe@pair.test", "email", D(2023, 12, 24, 20, 0, 0))]
+FEED = RING + VISITORS + PAIR
+
+
+def ends_of(rows):
+    return frozenset(end for a, ta, b, tb, _ in rows for end in ((a, ta), (b, tb)))
 
 
 def resolve(spark, rows, **kw):
@@ -44,58 +48,38 @@ def groups_of(res):
     return [tuple(r) for r in res.groups.collect()]
 
 
-def test_sample_dictionary_edges_and_groups(spark):
-    res = resolve(spark, SAMPLE, z_threshold=3.0)
-    d = {r["value"].split("@")[0]: r["node_id"] for r in res.dictionary.collect()}
-    assert d == {"212": 1, "213": 2, "223": 3, "556": 4, "889": 5, "anna": 6, "bert": 7,
-                 "carl": 8, "dora": 9, "pia": 10, "quin": 11}
-    seeded = sorted((r["group_id"], r["src"], r["dst"], r["edge_degree"], r["z_score"], r["anomaly"])
-                    for r in res.seeded.collect())
-    assert [(s, d_) for _, s, d_, *_ in seeded] == [(1, 9), (1, 11), (2, 9), (3, 6), (3, 7), (4, 8),
-                                                    (4, 10), (5, 6), (5, 8)]
-    assert {(deg, z, a) for *_, deg, z, a in seeded} == {(2, 0.0, "Normal")}
-    rows = groups_of(res)
-    assert len(rows) == 11
-    members: dict = {}
-    for g, v, _ in rows:
-        members.setdefault(g, set()).add(v.split("@")[0])
-    assert members == {1: {"212", "213", "dora", "quin"},
-                       4: {"223", "556", "889", "anna", "bert", "carl", "pia"}}
-
-
-def test_sample_arcs_and_rounds(spark):
-    res = resolve(spark, SAMPLE, z_threshold=3.0)
+def test_feed_dictionary_edges_and_groups(spark):
+    res = resolve(spark, FEED, as_of="2023-12-31", z_threshold=None)
+    numbered = {(r["value"], r["type"]): r["node_id"] for r in res.dictionary.collect()}
+    assert numbered == {end: n for n, end in enumerate(sorted(ends_of(FEED)), 1)}
+    assert res.seeded.count() == len(FEED)
+    assert partition_of(groups_of(res)) == {ends_of(RING), ends_of(VISITORS), ends_of(PAIR)}
+
+
+def test_feed_arcs_and_rounds(spark):
+    res = resolve(spark, FEED, as_of="2023-12-31", z_threshold=None)
     arcs = pipeline.seeded_arcs(res)
-    assert arcs.count() == 18
+    assert arcs.count() == 2 * len(FEED)
     trace = [tuple(r) for r in pipeline.convergence_trace(arcs).orderBy("round").collect()]
-    assert [r for r, _ in trace] == [0, 1, 2, 3]
-    assert all(n > 0 for _, n in trace[:3]) and trace[3][1] == 0
-    final = cc.label_rounds(arcs)
-    assert {r["label"] for r in final.collect()} == {1, 4}
-
-
-def test_sample_short_window(spark):
-    res = resolve(spark, SAMPLE, window_days=73, z_threshold=3.0)
-    z = sorted(round(r["z_score"], 3) for r in res.seeded.collect())
-    assert z == [-1.155, 0.577, 0.577]
-    assert partition_of(groups_of(res)) == {
-        frozenset({("223", "customer_id"), ("anna@x.test", "email"), ("bert@x.test", "email")}),
-        frozenset({("556", "customer_id"), ("carl@x.test", "email")}),
-    }
-    zero = resolve(spark, SAMPLE, window_days=73, z_threshold=0.0)
-    rows = groups_of(zero)
-    assert len(rows) == 5 and all(r[0] is None for r in rows)
-
-
-def test_sample_single_edge_and_empty_window(spark):
-    res = resolve(spark, SAMPLE, as_of="2027-01-10", z_threshold=0.0)
-    seeded = res.seeded.collect()
-    assert len(seeded) == 1 and seeded[0]["z_score"] is None and seeded[0]["anomaly"] == "Normal"
-    assert {(v, g) for g, v, _ in groups_of(res)} == {("556", 1), ("carl@x.test", 1)}
-    empty = resolve(spark, SAMPLE, as_of="2027-01-11", z_threshold=0.0)
-    out = empty.groups
-    assert out.count() == 0
-    assert out.columns == ["group_id", "value", "type"]
+    assert [r for r, _ in trace] == list(range(len(trace)))
+    assert all(n > 0 for _, n in trace[:-1]) and trace[-1][1] == 0
+    assert len({r["label"] for r in cc.label_rounds(arcs).collect()}) == 3
+
+
+def test_feed_short_window_and_zero_threshold(spark):
+    res = resolve(spark, FEED, as_of="2023-12-31", window_days=60, z_threshold=None)
+    assert partition_of(groups_of(res)) == {ends_of(RING[2:3]), ends_of(PAIR)}
+    zero = resolve(spark, FEED, as_of="2023-12-31", z_threshold=0.0).seeded.collect()
+    assert {r["anomaly"] == "Normal" for r in zero if r["z_score"] != 0} == {False}
+
+
+def test_feed_single_edge_and_empty_window(spark):
+    res = resolve(spark, FEED, as_of="2023-12-31", window_days=10, z_threshold=0.0)
+    (edge,) = res.seeded.collect()
+    assert edge["z_score"] is None and edge["anomaly"] == "Normal"
+    assert partition_of(groups_of(res)) == {ends_of(PAIR)}
+    empty = resolve(spark, FEED, as_of="2024-06-01", window_days=10, z_threshold=0.0).groups
+    assert empty.count() == 0 and empty.columns == ["group_id", "value", "type"]
 
 
 def test_window_bounds(spark):
@@ -261,3 +245,28 @@ def test_propagate_one_round_is_partial(spark):
     assert one.count() == 40
     assert one.select("group_id").distinct().count() > 1
     assert one.where(F.col("group_id").isNull()).count() == 0
+
+
+def test_hour_start_keeps_hours_that_a_time_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("select timestamp_ntz'2024-03-10 02:30:59.123456' as t")
+        assert times.select(hour_start("t").cast("string")).first()[0] == "2024-03-10 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_half_written_version_is_not_read(spark, scratch):
+    import os
+
+    store.publish(spark.range(3), f"{scratch}/t")
+    os.makedirs(f"{scratch}/t/v99999999999999999999-stopped")  # a write that never finished
+    assert store.read_table(spark, f"{scratch}/t").count() == 3
+    store.publish(spark.range(5), f"{scratch}/t")
+    assert store.read_table(spark, f"{scratch}/t").count() == 5
+
+
+def test_time_ending_in_a_newline_is_no_time(spark):
+    times = spark.createDataFrame([("2024-01-02 03:04:05\n",), ("2024-01-02 03:04:05",)], "t string")
+    assert [r[0] is None for r in times.select(parse_pair_time("t")).collect()] == [True, False]
