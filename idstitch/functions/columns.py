@@ -16,8 +16,8 @@ _BLANK_CLASS = "[ \\t\\r\\n\\u00A0]"
 
 # Observation times accepted from uploaded text: yyyy-MM-dd, a separator,
 # hour of one or two digits, :mm:ss, then optionally '.' and 1-6 fraction digits.
-_TIME_SPACE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
-_TIME_SPACE_OR_T = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
+_TIME_SPACE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\z"
+_TIME_SPACE_OR_T = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\z"
 
 
 def col(c: str | Column) -> Column:

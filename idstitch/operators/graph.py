@@ -7,6 +7,8 @@ size); each round is checkpointed.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def anchor_nodes(res) -> DataFrame:
     return anchors.join(d, cond).select("group_id", "node_id", anchors["anchor_value"], anchors["anchor_type"])
 
 
-def bfs_levels(arcs: DataFrame, roots: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def bfs_levels(arcs: DataFrame, roots: DataFrame) -> DataFrame:
     """``(node, hops, parent)``: breadth-first level from the nearest root.
 
     ``parent`` is the smallest neighbour one level closer (NULL for roots).
@@ -42,7 +44,7 @@ def bfs_levels(arcs: DataFrame, roots: DataFrame, max_rounds: int = 100000) -> D
         F.col("node"), F.lit(0).alias("hops"), F.lit(None).cast("long").alias("parent")
     ).checkpoint(eager=True)
     frontier = visited
-    for k in range(1, max_rounds + 1):
+    for k in itertools.count(1):
         step = frontier.join(arcs, frontier["node"] == arcs["src"]).groupBy(arcs["dst"].alias("node")).agg(
             F.min(arcs["src"]).alias("parent")
         )
@@ -53,7 +55,6 @@ def bfs_levels(arcs: DataFrame, roots: DataFrame, max_rounds: int = 100000) -> D
             return visited
         visited = visited.unionByName(fresh).checkpoint(eager=True)
         frontier = fresh
-    raise RuntimeError(f"breadth-first search deeper than {max_rounds} levels")
 
 
 def hops_from_anchor(res) -> DataFrame:
@@ -71,7 +72,7 @@ def hops_from_anchor(res) -> DataFrame:
     )
 
 
-def bridge_links(res, windowed: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def bridge_links(res, windowed: DataFrame) -> DataFrame:
     """Normal links whose removal splits their group.
 
     A breadth-first tree is grown from each group's anchor. Every link not in
@@ -101,9 +102,7 @@ def bridge_links(res, windowed: DataFrame, max_rounds: int = 100000) -> DataFram
 
     walkers = non_tree.checkpoint(eager=True)
     covered_parts = []
-    for _ in range(max_rounds):
-        if walkers.limit(1).count() == 0:
-            break
+    while walkers.limit(1).count():
         pos = positions(walkers)
         move_x = F.col("xh") >= F.col("yh")
         move_y = F.col("yh") >= F.col("xh")

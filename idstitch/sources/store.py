@@ -1,11 +1,11 @@
-"""Stored tables: versioned Parquet folders published through a pointer file.
-
-A table at ``path`` is a set of immutable version folders plus a small
-``_CURRENT`` file naming the live one. A write goes to a fresh version folder
-and only then moves the pointer (write-then-rename), so a failed or stopped
-write leaves the previous version readable, and readers never see a half
-written table. Paths go through Hadoop's FileSystem API, so the same code
-works on a local disk, HDFS or an object store.
+"""Stored tables: versioned Parquet folders.
+
+A table at ``path`` is a set of immutable version folders whose names sort by
+time. The live version is the newest one that Spark has marked as complete
+(its ``_SUCCESS`` file), so a failed or stopped write leaves the previous
+version readable, and readers never see a half written table. Paths go through
+Hadoop's FileSystem API, so the same code works on a local disk, HDFS or an
+object store.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -29,36 +26,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a temporary file, then a rename."""
-    fs, jpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-    )
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -89,13 +56,13 @@ def publish(df: DataFrame, path: str, *, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{version}")
-    write_text(spark, f"{path}/{POINTER}", version)
     return version
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    text = read_text(spark, f"{path}/{POINTER}")
-    return text.strip() if text else None
+    """The newest complete version of the table, or None."""
+    versions = (name for name in reversed(list_names(spark, path)) if name.startswith("v"))
+    return next((v for v in versions if path_exists(spark, f"{path}/{v}/_SUCCESS")), None)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

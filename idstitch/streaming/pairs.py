@@ -174,7 +174,8 @@ HOURLY_SCHEMA = T.StructType(
 def hour_start(ts: str | F.Column) -> F.Column:
     """Truncate a ``timestamp_ntz`` to its hour without going through a time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:00:00"))
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.date_part(F.lit("SECOND"), c))
+    return c - past
 
 
 def stream_hourly_pair_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
