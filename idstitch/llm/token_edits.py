@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from idstitch.llm.tokens import PieceEncoder, vocabulary_path
 
+#: Pieces that a worker remembers; trees and edits each have workers of their own.
+MEMORY = 150_000
+
 
 class TokenTree:
     """Sums of characters and tokens over a text's pieces.
@@ -108,7 +111,7 @@ def token_tree(text: str | Column, vocabulary: str | None = None) -> Column:
     """The text's token tree as bytes; NULL counts as an empty text."""
 
     def run(texts: pd.Series) -> pd.Series:
-        encoder = PieceEncoder.shared(vocabulary or vocabulary_path())
+        encoder = PieceEncoder.shared(vocabulary or vocabulary_path(), MEMORY)
         return pd.Series([TokenTree.of(t or "", encoder).dump() for t in texts])
 
     return F.pandas_udf(run, "binary")(text)
@@ -127,7 +130,7 @@ def count_after_edits(
     """
 
     def run(texts: pd.Series, trees: pd.Series, all_edits: pd.Series) -> pd.DataFrame:
-        encoder = PieceEncoder.shared(vocabulary or vocabulary_path())
+        encoder = PieceEncoder.shared(vocabulary or vocabulary_path(), MEMORY)
         out = []
         for text, data, edits in zip(texts, trees, all_edits):
             text, tree, encoded = text or "", TokenTree.load(data), 0

@@ -50,7 +50,7 @@ def pieces(text: str) -> list[str]:
 class PieceEncoder:
     """Encodes texts as the vocabulary's own tokenizer does, adding no special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory: int = MEMORY):
         import tiktoken
 
         with open(path, "rb") as lines:
@@ -62,12 +62,13 @@ class PieceEncoder:
         self._encode = functools.partial(encoding.encode, allowed_special="all")
         self._encode_piece = encoding._core_bpe.encode_ordinary
         self._known: dict[str, bytes] = {}
+        self._memory = memory
 
     @classmethod
     @functools.cache
-    def shared(cls, path: str) -> PieceEncoder:
+    def shared(cls, path: str, memory: int = MEMORY) -> PieceEncoder:
         """One encoder per file and Python worker, which keeps what it has learnt."""
-        return cls(path)
+        return cls(path, memory)
 
     @staticmethod
     def is_special(text: str) -> bool:
@@ -83,7 +84,7 @@ class PieceEncoder:
             return array("H", self._encode(piece)).tobytes()
         ids = array("H", self._encode_piece(piece)).tobytes()
         if len(piece) <= LONGEST:
-            if len(self._known) >= MEMORY:
+            if len(self._known) >= self._memory:
                 self._known.clear()
             self._known[piece] = ids
         return ids
