@@ -118,12 +118,14 @@ def token_tree(text: str | Column, vocabulary: str | None = None) -> Column:
 
 
 def count_after_edits(
-    text: str | Column, tree: str | Column, edits: str | Column, vocabulary: str | None = None,
+    text: str | Column, tree: str | Column | None, edits: str | Column, vocabulary: str | None = None,
     *, keep: bool = True,
 ) -> Column:
     """Struct ``(tokens_before, tokens_after, encoded_chars, text_after, tree_after)``.
 
-    Without ``keep`` the last two are NULL, for when only the counts matter.
+    ``tree`` is the text's stored ``token_tree``; where it is None or NULL, the
+    tree is built first. Without ``keep`` the last two are NULL, for when only
+    the counts matter.
     ``edits`` is an array of ``(start, end, new)``, applied in order; each
     counts characters in the text that the edits before it left. A NULL array
     or edit changes nothing, and NULL in an edit counts as 0 or an empty text.
@@ -133,7 +135,8 @@ def count_after_edits(
         encoder = PieceEncoder.shared(vocabulary or vocabulary_path(), MEMORY)
         out = []
         for text, data, edits in zip(texts, trees, all_edits):
-            text, tree, encoded = text or "", TokenTree.load(data), 0
+            text, encoded = text or "", 0
+            tree = TokenTree.of(text, encoder) if data is None else TokenTree.load(data)
             before = int(tree.tokens[1])
             for edit in edits if edits is not None else ():
                 text, n = apply_edit(text, tree, edit["start"], edit["end"], edit["new"], encoder)
@@ -142,6 +145,7 @@ def count_after_edits(
             out.append((before, int(tree.tokens[1]), encoded, *after))
         return pd.DataFrame(out, columns=["tokens_before", "tokens_after", "encoded_chars", "text_after", "tree_after"])
 
+    tree = F.lit(None).cast("binary") if tree is None else tree
     edits = F.col(edits) if isinstance(edits, str) else edits
     whole = F.transform(F.filter(edits, lambda e: e.isNotNull()), lambda e: F.struct(
         F.coalesce(e["start"], F.lit(0)).cast("int").alias("start"),

@@ -57,8 +57,10 @@ def test_edits_encode_little_of_a_long_text():
 def test_edit_columns_on_odd_rows(spark, tokenizer):
     df = documents(spark, ODD_TEXTS).selectExpr("*", """case when doc_id % 3 > 0 then array(
         named_struct('start', 2, 'end', 5, 'new', ' x y'), null, named_struct('start', null, 'end', null, 'new', null)) end edits""")
-    out = df.withColumn("tree", token_tree("text")).select("doc_id", count_after_edits("text", "tree", "edits").alias("r"))
-    for doc, r in out.collect():
+    stored = df.withColumn("tree", token_tree("text")).select("doc_id", count_after_edits("text", "tree", "edits").alias("r"))
+    built = df.select("doc_id", count_after_edits("text", None, "edits").alias("r"))
+    assert stored.collect() == built.collect()
+    for doc, r in stored.collect():
         text = ODD_TEXTS[doc] or ""
         after = text[:2] + " x y" + text[5:] if doc % 3 else text
         assert r.text_after == after
