@@ -154,15 +154,17 @@ def resolved_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship job: the standard run's ``(group_id, value, type)`` table, written in full."""
-    res = _standard_run(spark, tables_dir)
-    path = store.work_dir(spark, "groups")
-    store.publish(res.groups, path)
-    return store.read_table(spark, path)
+    """The whole standard run; returns its ``(group_id, value, type)`` table.
+
+    Writes the tables ``dictionary``, ``encoded_edges``, ``edges`` (degree,
+    score, flag and group of each edge) and ``groups`` into one folder.
+    """
+    return pipeline.write_resolution(_pairs(spark, tables_dir), store.work_dir(spark, "resolution"), **STANDARD)
 
 
 def resolve_identities_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _standard_run(spark, tables_dir, match_on="value_type").groups
+    """As ``resolve_identities``, with identifiers matched on value and type."""
+    return pipeline.write_resolution(_pairs(spark, tables_dir), store.work_dir(spark, "resolution-by-type"), **BY_TYPE)
 
 
 def resolve_identities_no_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ Two ways to reach the groups are offered:
   rule, which moves the smallest label two hops per round; the number of
   rounds grows with the graph's diameter. They exist for audit: the
   convergence trace and the round that last changed each arc.
-* ``connected_components`` computes the same groups with minimum-label
-  propagation plus pointer jumping (shortcutting): a node adopts the label of
-  its label, so label chains halve every round and long paths resolve in a
-  logarithmic number of rounds.
+* ``component_labels`` finds the groups by randomised contraction: linked
+  nodes are joined and only the links between joined nodes go on, so the graph
+  shrinks in each round and long paths resolve in a logarithmic number of
+  rounds.
 
 Every loop runs on the Spark driver as a sequence of DataFrame jobs; each
 round is cut from its lineage by a reliable checkpoint (or a published
@@ -67,100 +67,104 @@ def _cut(df: DataFrame, state_path: str | None) -> DataFrame:
     return store.read_table(df.sparkSession, state_path)
 
 
-def _completed_rounds(spark, state_dir: str | None) -> list[int]:
-    if state_dir is None:
-        return []
-    done = []
-    for name in store.list_names(spark, state_dir):
-        if name.startswith("round=") and store.current_version(spark, f"{state_dir}/{name}"):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+def _stored_rounds(spark, state_dir: str | None) -> list[DataFrame]:
+    """The links that earlier starts stored for each round, first to last."""
+    tables = []
+    while state_dir and store.current_version(spark, f"{state_dir}/round={len(tables)}"):
+        tables.append(store.read_table(spark, f"{state_dir}/round={len(tables)}"))
+    return tables
+
+
+def _heads(links: DataFrame, k: int) -> DataFrame:
+    """``(node, head)``: of a node and its neighbours, the one that comes first in round ``k``'s order."""
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
+    )))
+    place = lambda node: F.xxhash64(F.lit(k), node)
+    first = ends.groupBy("node").agg(F.min_by("other", place("other")).alias("other"))
+    return first.select(
+        "node", F.when(place("other") < place("node"), F.col("other")).otherwise(F.col("node")).alias("head")
+    )
 
 
-def min_label_components(
+def component_labels(
     links: DataFrame,
     nodes: DataFrame | None = None,
     *,
-    max_rounds: int = 1000,
     state_dir: str | None = None,
     on_round: Callable[[int, int], None] | None = None,
 ) -> DataFrame:
-    """Label each node with the smallest node number of its connected component.
+    """``(node, label, last_round)``: the label is one node of the connected component.
 
     ``links`` has columns ``(a, b)`` (undirected, any order, self-links
-    ignored); ``nodes`` (column ``node``) adds isolated nodes. Raises
-    ``NotConvergedError`` rather than return a partial answer.
-
-    Each round a node takes the minimum of its own and its neighbours'
-    labels; a node whose label dropped also hands the new label to its old
-    label (hooking, as in Shiloach-Vishkin); then every node jumps to the
-    label of its label. Regions that touch merge within a round, so the
-    number of rounds grows with the logarithm of the component size rather
-    than with its diameter.
+    ignored); ``nodes`` (column ``node``) adds isolated nodes.
+
+    Randomised contraction: in each round the nodes get a new random order,
+    every node joins the first of itself and its neighbours, and the links
+    between joined nodes go on to the next round without loops and repeats. A
+    round leaves at most about three quarters of the nodes, whatever the
+    graph's shape, so long chains and hubs take few rounds and later rounds
+    are small. It ends when no link is left; then the rounds' choices are
+    joined from the last one back. ``last_round`` is the last round in which a
+    node's group was joined to another node (NULL if none).
+
+    With ``state_dir``, the links of each round are stored there, and a new
+    start goes on after the last complete round. ``on_round(k, n)`` is told
+    how many links round ``k`` has left.
     """
-    spark = links.sparkSession
-    pairs = links.where(F.col("a") != F.col("b"))
-    arcs = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    done = _completed_rounds(spark, state_dir)
-    arcs_path = f"{state_dir}/arcs" if state_dir else None
-    if arcs_path and store.current_version(spark, arcs_path):
-        arcs = store.read_table(spark, arcs_path)
-    else:
-        arcs = _cut(arcs, arcs_path)
-
-    if done:
-        start = done[-1]
-        labels = store.read_table(spark, f"{state_dir}/round={start}")
-        if start > 0 and labels.where(F.col("changed")).limit(1).count() == 0:
-            return labels.select("node", "label")
-        labels = labels.select("node", "label")
-        first_round = start + 1
+    def kept(df: DataFrame, k: int) -> tuple[DataFrame, int]:
+        count = Observation()
+        df = df.observe(count, F.count(F.lit(1)).alias("n"))
+        return _cut(df, f"{state_dir}/round={k}" if state_dir else None), int(count.get["n"])
+
+    def between(a: str, b: str) -> list:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    rounds = _stored_rounds(links.sparkSession, state_dir)
+    if rounds:
+        left = rounds[-1].count()
     else:
-        seeds = arcs.select(F.col("src").alias("node"), F.col("dst").alias("label"))
-        self_rows = arcs.select(F.col("src").alias("node"), F.col("src").alias("label"))
-        if nodes is not None:
-            self_rows = self_rows.unionByName(
-                nodes.select(F.col("node"), F.col("node").alias("label"))
-            )
-        labels = seeds.unionByName(self_rows).groupBy("node").agg(F.min("label").alias("label"))
-        labels = _cut(
-            labels.withColumn("changed", F.lit(True)),
-            f"{state_dir}/round=0" if state_dir else None,
-        ).select("node", "label")
-        first_round = 1
-
-    for k in range(first_round, max_rounds + 1):
-        msgs = arcs.join(labels, arcs["dst"] == labels["node"]).select(
-            arcs["src"].alias("node"), labels["label"], F.lit(None).cast("long").alias("own")
-        )
-        own = labels.select("node", "label", F.col("label").alias("own"))
-        prop = msgs.unionByName(own).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("own").alias("own")
-        )
-        # Hooking: a node that found a smaller label passes it to its old label,
-        # so every node still pointing there follows in the jump below.
-        hooks = prop.where(F.col("label") < F.col("own")).select(
-            F.col("own").alias("node"), "label", F.lit(None).cast("long").alias("own")
-        )
-        hooked = prop.unionByName(hooks).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("own").alias("own")
+        first, left = kept(links.where("a != b").select(*between("a", "b")).distinct(), 0)
+        rounds = [first]
+    while left:
+        k = len(rounds)
+        heads = _heads(rounds[-1], k)
+        joined = rounds[-1].join(heads.select(F.col("node").alias("a"), F.col("head").alias("_a")), "a")
+        joined = joined.join(heads.select(F.col("node").alias("b"), F.col("head").alias("_b")), "b")
+        links_left, left = kept(joined.where("_a != _b").select(*between("_a", "_b")).distinct(), k)
+        rounds.append(links_left)
+        if on_round is not None:
+            on_round(k, left)
+
+    labels = links.sparkSession.createDataFrame([], "node long, label long, last_round int")
+    for k in range(len(rounds) - 1, 0, -1):
+        later = labels.select(F.col("node").alias("head"), "label", "last_round")
+        moved = F.when(F.col("head") != F.col("node"), F.lit(k))
+        labels = _heads(rounds[k - 1], k).join(later, "head", "left").select(
+            "node", F.coalesce("label", "head").alias("label"), F.coalesce("last_round", moved).alias("last_round")
         )
-        target = hooked.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
-        jumped = hooked.join(target, hooked["label"] == target["_t"]).select(
-            "node", F.col("_tl").alias("label"), (F.col("_tl") != F.col("own")).alias("changed")
+    if nodes is not None:
+        labels = labels.join(nodes.select("node").distinct(), "node", "outer").select(
+            "node", F.coalesce("label", "node").alias("label"), "last_round"
         )
-        obs = Observation()
-        observed = jumped.observe(obs, F.count_if(F.col("changed")).alias("n"))
-        cut = _cut(observed, f"{state_dir}/round={k}" if state_dir else None)
-        n_changed = int(obs.get["n"]) if not state_dir else cut.where("changed").count()
-        if on_round is not None:
-            on_round(k, n_changed)
-        labels = cut.select("node", "label")
-        if n_changed == 0:
-            return labels
-    raise NotConvergedError(f"labels still changing after {max_rounds} rounds")
+    return _cut(labels, f"{state_dir}/labels" if state_dir else None)
+
+
+def normal_components(
+    edges: DataFrame, *, state_dir: str | None = None, on_round: Callable[[int, int], None] | None = None
+) -> DataFrame:
+    """``(node_id, group_id, last_round)`` for every end of a Normal edge.
+
+    Direction is ignored; outlier edges do not connect. ``group_id`` is the
+    number of one of the component's nodes.
+    """
+    normal = edges.where(F.col("anomaly") == NORMAL)
+    ends = normal.select(F.explode(F.array("src", "dst")).alias("node"))
+    found = component_labels(
+        normal.select(F.col("src").alias("a"), F.col("dst").alias("b")), ends, state_dir=state_dir, on_round=on_round
+    )
+    return found.select(F.col("node").alias("node_id"), F.col("label").alias("group_id"), "last_round")
 
 
 def node_seed_labels(seeded: DataFrame) -> DataFrame:
@@ -173,34 +177,17 @@ def node_seed_labels(seeded: DataFrame) -> DataFrame:
     return normal.select(F.inline(ends)).groupBy("node_id").agg(F.min("seed").alias("seed"))
 
 
-def connected_components(
-    seeded: DataFrame,
-    *,
-    max_rounds: int = 1000,
-    state_dir: str | None = None,
-    on_round: Callable[[int, int], None] | None = None,
-) -> DataFrame:
+def connected_components(seeded: DataFrame) -> DataFrame:
     """``(node_id, group_id)`` for every end of a Normal edge.
 
-    Direction is ignored; outlier edges do not connect. ``group_id`` is the
-    smallest seed label among the Normal edges of the node's component. The
-    root-to-label step aggregates per root and joins back (no window, so a
-    giant component is not sent to one task).
+    As ``normal_components``, but ``group_id`` is the smallest seed label
+    among the Normal edges of the node's component. The smallest seed is
+    aggregated per component and joined back (no window, so a giant component
+    is not sent to one task).
     """
-    seeds = node_seed_labels(seeded)
-    normal = seeded.where((F.col("anomaly") == NORMAL) & (F.col("src") != F.col("dst")))
-    links = normal.select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-    ).distinct()
-    roots = min_label_components(
-        links, seeds.select(F.col("node_id").alias("node")), max_rounds=max_rounds,
-        state_dir=state_dir, on_round=on_round,
-    )
-    with_seed = roots.join(seeds, roots["node"] == seeds["node_id"]).select("node", "label", "seed")
-    per_root = with_seed.groupBy("label").agg(F.min("seed").alias("group_id"))
-    return with_seed.join(per_root, "label").select(
-        F.col("node").alias("node_id"), F.col("group_id").cast("long")
-    )
+    found = normal_components(seeded).withColumnRenamed("group_id", "label")
+    per_label = found.join(node_seed_labels(seeded), "node_id").groupBy("label").agg(F.min("seed").alias("group_id"))
+    return found.join(per_label, "label").select("node_id", F.col("group_id").cast("long"))
 
 
 def _neighbour_min(arcs: DataFrame, values: DataFrame, col: str) -> DataFrame:
@@ -254,7 +241,7 @@ def label_rounds(
     while True:
         if rounds is None and n_changed == 0:
             return state
-        if rounds is None and k > max_rounds:
+        if rounds is None and k >= max_rounds:
             raise NotConvergedError(f"labels still changing after {max_rounds} rounds")
         m = _neighbour_min(a, state.select("node", "label"), "label").withColumnRenamed("label", "m")
         new = _neighbour_min(a, m, "m").withColumnRenamed("m", "new")

@@ -60,7 +60,7 @@ def bfs_levels(arcs: DataFrame, roots: DataFrame) -> DataFrame:
 def hops_from_anchor(res) -> DataFrame:
     """Each grouped identifier with its group's anchor and its hop distance from it."""
     anchors = anchor_nodes(res).checkpoint(eager=True)
-    arcs = normal_links(res.seeded)
+    arcs = normal_links(res.edges)
     levels = bfs_levels(arcs, anchors.select(F.col("node_id").alias("node")))
     d = res.dictionary.select("node_id", "value", "type")
     comp = res.components.select("node_id", "group_id")
@@ -83,7 +83,7 @@ def bridge_links(res, windowed: DataFrame) -> DataFrame:
     are the bridges.
     """
     anchors = anchor_nodes(res)
-    arcs = normal_links(res.seeded)
+    arcs = normal_links(res.edges)
     levels = bfs_levels(arcs, anchors.select(F.col("node_id").alias("node")))
     tree = levels.where(F.col("parent").isNotNull()).select(
         F.col("node").alias("child"), "parent"

@@ -3,11 +3,13 @@
 Step order (it matters, see the operator modules):
 
   window -> dictionary -> encoded, de-duplicated edges -> edge degree ->
-  z-score -> outlier flag -> seed labels -> mirror -> groups -> decode
+  z-score -> outlier flag -> groups -> decode
 
 ``run_resolution`` returns every intermediate table, so reports and audits
-reuse one run instead of recomputing it. Tables are checkpointed where they
-are consumed more than once (the dictionary and the seeded edges).
+reuse one run instead of recomputing it. Each table that later steps read more
+than once is stored when it is ready: as a checkpoint, or as a published table
+of the run's folder if it has one. The component search, the longest step, runs
+only for results that need groups.
 """
 
 from __future__ import annotations
@@ -15,15 +17,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from idstitch.functions.columns import asc_nulls_last
 from idstitch.operators import components as cc
 from idstitch.operators import encode, outliers, prepare
 from idstitch.operators.outliers import NORMAL, OUTLIER
+from idstitch.sources import store
 from idstitch.sources.pairs import PAIR_COLUMNS
 
 GROUPS_SCHEMA = T.StructType(
@@ -41,16 +44,22 @@ class Resolution:
 
     windowed: DataFrame
     dictionary: DataFrame
-    edges: DataFrame  # observed_at, src, type_1, dst, type_2, edge_source, edge_id
-    seeded: DataFrame  # edges + edge_degree, z_score, anomaly, group_id (seed label)
-    components: DataFrame  # node_id, group_id
+    edges: DataFrame  # observed_at, src, type_1, dst, type_2, edge_source, edge_id, edge_degree, z_score, anomaly
     params: dict = field(default_factory=dict)
+    run_dir: str | None = None
+    on_round: Callable[[int, int], None] | None = None
+
+    @cached_property
+    def components(self) -> DataFrame:
+        """``(node_id, group_id, last_round)`` for the ends of Normal edges."""
+        state_dir = f"{self.run_dir}/components" if self.run_dir else None
+        return cc.normal_components(self.edges, state_dir=state_dir, on_round=self.on_round)
 
     @property
     def labelled_edges(self) -> DataFrame:
         """Edges with the component label on Normal edges and NULL on outliers."""
         comp = self.components.select(F.col("node_id").alias("_n"), F.col("group_id").alias("_g"))
-        e = self.seeded.drop("group_id")
+        e = self.edges
         return e.join(comp, e["src"] == comp["_n"], "left").select(
             *e.columns, F.when(F.col("anomaly") == NORMAL, F.col("_g")).cast("long").alias("group_id")
         )
@@ -58,7 +67,7 @@ class Resolution:
     @property
     def groups(self) -> DataFrame:
         """The final ``(group_id, value, type)`` table."""
-        return groups_from_components(self.seeded, self.components, self.dictionary)
+        return groups_from_components(self.edges, self.components, self.dictionary)
 
     @property
     def lookup(self) -> DataFrame:
@@ -73,62 +82,49 @@ def run_resolution(
     as_of: dt.date | str | None = None,
     z_threshold: float | None = 3.0,
     match_on: str = "value_type",
-    max_rounds: int = 1000,
-    state_dir: str | None = None,
+    run_dir: str | None = None,
     on_round: Callable[[int, int], None] | None = None,
 ) -> Resolution:
-    """Run the whole resolution and return its tables.
+    """Run the resolution up to the flagged edges; groups follow when they are asked for.
 
     ``pairs`` has the six pair columns (extra columns are ignored).
     ``z_threshold=None`` turns outlier flagging off. ``match_on`` is
     ``"value_type"`` (exact identifier) or ``"value"`` (value alone, types
-    ignored, as the original project matches).
+    ignored).
+
+    With ``run_dir``, the tables ``dictionary``, ``encoded_edges`` and
+    ``scored_edges`` and the rounds of the component search are published
+    below it, and those already complete there are read, not computed again.
     """
     as_of = prepare.resolve_as_of(as_of)
-    windowed = prepare.filter_lookback(pairs.select(*PAIR_COLUMNS), window_days, as_of)
-    dictionary = encode.build_dictionary(windowed)
-    edges = encode.with_fingerprint(
-        encode.distinct_edges(windowed, dictionary, match_on)
-    )
-    scored = outliers.flag_outliers(outliers.score_edges(outliers.edge_degrees(edges)), z_threshold)
-    seeded = cc.seed_groups(scored)
-    comps = cc.connected_components(
-        seeded, max_rounds=max_rounds, state_dir=state_dir, on_round=on_round
-    )
-    return Resolution(
-        windowed=windowed,
-        dictionary=dictionary,
-        edges=edges,
-        seeded=seeded,
-        components=comps,
-        params=dict(window_days=window_days, as_of=as_of, z_threshold=z_threshold, match_on=match_on),
-    )
-
+    spark = pairs.sparkSession
 
-def resolved_groups(arcs: DataFrame, dictionary: DataFrame, ordered: bool = False) -> DataFrame:
-    """Decode labelled arcs: one row per distinct ``(group_id, src)``, as text.
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if run_dir is None:
+            return build().checkpoint(eager=True)
+        if store.current_version(spark, f"{run_dir}/{name}") is None:
+            store.publish(build(), f"{run_dir}/{name}")
+        return store.read_table(spark, f"{run_dir}/{name}")
 
-    Arcs of outlier edges carry NULL labels, so both ends of an outlier edge
-    get a NULL-group row (and an identifier with a Normal edge as well
-    appears twice). ``ordered=True`` sorts by group, type, value, NULLs last.
-    """
-    ends = arcs.select("group_id", F.col("src").alias("node_id")).distinct()
-    d = dictionary.select("node_id", "value", "type")
-    out = ends.join(d, "node_id", "left").select(
-        F.col("group_id").cast("long"), "value", "type"
+    windowed = prepare.filter_lookback(pairs.select(*PAIR_COLUMNS), window_days, as_of)
+    dictionary = stored("dictionary", lambda: encode.build_dictionary(windowed))
+    encoded = stored(
+        "encoded_edges", lambda: encode.with_fingerprint(encode.distinct_edges(windowed, dictionary, match_on))
     )
-    if ordered:
-        out = out.orderBy(*asc_nulls_last("group_id", "type", "value"))
-    return out
+    edges = stored(
+        "scored_edges",
+        lambda: outliers.flag_outliers(outliers.score_edges(outliers.edge_degrees(encoded)), z_threshold),
+    )
+    params = dict(window_days=window_days, as_of=as_of, z_threshold=z_threshold, match_on=match_on)
+    return Resolution(windowed, dictionary, edges, params, run_dir, on_round)
 
 
-def groups_from_components(seeded: DataFrame, components: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``resolved_groups`` without materialising the mirrored arcs.
+def groups_from_components(edges: DataFrame, components: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(group_id, value, type)``: each end of a Normal edge with its group, of an outlier edge with NULL.
 
-    Normal ends are exactly the nodes of ``components``; outlier ends are
-    the two ends of each outlier edge with a NULL label.
+    An identifier with edges of both kinds has both rows.
     """
-    out_edges = seeded.where(F.col("anomaly") == OUTLIER)
+    out_edges = edges.where(F.col("anomaly") == OUTLIER)
     out_ends = out_edges.select(
         F.inline(F.array(F.struct(F.col("src").alias("node_id")), F.struct(F.col("dst").alias("node_id"))))
     ).distinct().select(F.lit(None).cast("long").alias("group_id"), "node_id")
@@ -149,52 +145,43 @@ def identity_lookup(components: DataFrame, dictionary: DataFrame) -> DataFrame:
     return members.join(sizes, "group_id").select("value", "type", "group_id", "n_members")
 
 
-def resolve_identities(
-    pairs: DataFrame,
-    *,
-    window_days: int = 720,
-    as_of: dt.date | str | None = None,
-    z_threshold: float | None = 3.0,
-    match_on: str = "value_type",
-    max_rounds: int = 1000,
-) -> DataFrame:
-    """The whole job: ``(group_id, value, type)`` for every end of every edge."""
-    return run_resolution(
-        pairs, window_days=window_days, as_of=as_of, z_threshold=z_threshold,
-        match_on=match_on, max_rounds=max_rounds,
-    ).groups
+def write_resolution(pairs: DataFrame, run_dir: str, **params) -> DataFrame:
+    """The whole job (``params`` as in ``run_resolution``): all its tables written, the groups returned.
 
+    Publishes ``dictionary``, ``encoded_edges``, ``scored_edges``, ``edges``
+    (the scored edges with their groups) and ``groups`` below ``run_dir``.
+    """
+    res = run_resolution(pairs, run_dir=run_dir, **params)
+    store.publish(res.labelled_edges, f"{run_dir}/edges")
+    store.publish(res.groups, f"{run_dir}/groups")
+    return store.read_table(pairs.sparkSession, f"{run_dir}/groups")
 
-def audit_arcs(res: Resolution, *, run_at: dt.datetime | None = None, max_rounds: int = 1000) -> DataFrame:
+
+def audit_arcs(res: Resolution, *, run_at: dt.datetime | None = None) -> DataFrame:
     """The finished edge working table: each edge and its mirror, fully annotated.
 
-    ``last_round`` is the last label round (pipeline rule) that changed the
-    arc's label, NULL if none; ``updated_at`` is one time per run.
+    ``last_round`` is the last round of the component search that joined the
+    edge's first end to another node, NULL if none did; ``updated_at`` is one
+    time per run.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     arcs = cc.mirror_edges(
-        res.seeded.select("observed_at", "src", "dst", "edge_id", "group_id", "edge_degree",
-                          "edge_source", "z_score", "anomaly")
-    )
-    state = cc.label_rounds(arcs, max_rounds=max_rounds)
-    last = state.select(F.col("node").alias("_v"), F.col("last_round").alias("_last"))
-    comp = res.components.select(F.col("node_id").alias("_n"), F.col("group_id").alias("_g"))
-    out = (
-        arcs.join(comp, arcs["src"] == comp["_n"], "left")
-        .join(last, arcs["dst"] == last["_v"], "left")
+        res.edges.select("observed_at", "src", "dst", "edge_id", "edge_degree", "edge_source", "z_score", "anomaly")
     )
-    return out.select(
+    comp = res.components.select(F.col("node_id").alias("src"), "group_id", "last_round")
+    normal = F.col("anomaly") == NORMAL
+    return arcs.join(comp, "src", "left").select(
         "observed_at", "src", "dst", "edge_id",
-        F.when(F.col("anomaly") == NORMAL, F.col("_g")).cast("long").alias("group_id"),
+        F.when(normal, F.col("group_id")).cast("long").alias("group_id"),
         F.col("edge_degree").cast("long"), "edge_source", F.col("z_score").cast("double"), "anomaly",
         F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("updated_at"),
-        F.when(F.col("anomaly") == NORMAL, F.col("_last")).cast("int").alias("last_round"),
+        F.when(normal, F.col("last_round")).cast("int").alias("last_round"),
     )
 
 
 def stage_counts(res: Resolution) -> DataFrame:
     """Rows each step touched: degree, stats and mirror touch every edge; seed the Normal ones."""
-    counts = res.seeded.agg(
+    counts = res.edges.agg(
         F.count(F.lit(1)).cast("long").alias("degree"),
         F.count(F.lit(1)).cast("long").alias("stats"),
         F.count_if(F.col("anomaly") == NORMAL).cast("long").alias("seed"),
@@ -218,5 +205,5 @@ def convergence_trace(arcs: DataFrame, max_rounds: int = 1000) -> DataFrame:
 def seeded_arcs(res: Resolution) -> DataFrame:
     """The mirrored, seeded edge set that the label rounds start from."""
     return cc.mirror_edges(
-        res.seeded.select("src", "dst", "edge_id", "group_id", "edge_degree", "z_score", "anomaly")
+        cc.seed_groups(res.edges).select("src", "dst", "edge_id", "group_id", "edge_degree", "z_score", "anomaly")
     )

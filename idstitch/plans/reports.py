@@ -84,18 +84,9 @@ def multi_customer_groups(lookup: DataFrame, customer_type: str = "customer_id")
     )
 
 
-def _decoded_ends(edges: DataFrame, dictionary: DataFrame, cols: list[str]) -> DataFrame:
-    """Each edge once per distinct end (a self-loop once), decoded to text."""
-    ends = edges.select(
-        F.explode(F.array_distinct(F.array("src", "dst"))).alias("node_id"), *cols
-    )
-    d = dictionary.select("node_id", "value", "type")
-    return ends.join(d, "node_id")
-
-
 def outlier_identifiers(res: Resolution) -> DataFrame:
     """Identifiers at an end of an outlier edge, with how abnormal those edges are."""
-    out = res.seeded.where(F.col("anomaly") == OUTLIER)
+    out = res.edges.where(F.col("anomaly") == OUTLIER)
     ends = out.select(
         F.explode(F.array_distinct(F.array("src", "dst"))).alias("node_id"), "edge_degree", "z_score"
     )
@@ -104,7 +95,8 @@ def outlier_identifiers(res: Resolution) -> DataFrame:
         F.max("edge_degree").cast("long").alias("max_degree"),
         F.max(F.abs("z_score")).cast("double").alias("max_abs_z"),
     )
-    grouped = res.components.select("node_id", F.lit(True).alias("_g"))
+    normal = res.edges.where(F.col("anomaly") == NORMAL)
+    grouped = normal.select(F.explode(F.array("src", "dst")).alias("node_id")).distinct().withColumn("_g", F.lit(True))
     d = res.dictionary.select("node_id", "value", "type")
     return per_node.join(grouped, "node_id", "left").join(d, "node_id").select(
         "value", "type", "n_outlier_edges", "max_degree", "max_abs_z",
@@ -115,7 +107,7 @@ def outlier_identifiers(res: Resolution) -> DataFrame:
 def source_contribution(res: Resolution) -> DataFrame:
     """Sightings per source in the window, edges it saw first, and its outlier edges."""
     rows = res.windowed.groupBy("edge_source").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-    edges = res.seeded.groupBy("edge_source").agg(
+    edges = res.edges.groupBy("edge_source").agg(
         F.count(F.lit(1)).cast("long").alias("n_edges"),
         F.count_if(F.col("anomaly") == OUTLIER).cast("long").alias("n_outlier_edges"),
     )
@@ -162,11 +154,11 @@ def group_time_span(res: Resolution) -> DataFrame:
 
 def outlier_merge_impact(res: Resolution) -> DataFrame:
     """For each outlier end: its outlier partners and the groups they (and it) hold."""
-    out = res.seeded.where(F.col("anomaly") == OUTLIER).where(F.col("src") != F.col("dst"))
+    out = res.edges.where(F.col("anomaly") == OUTLIER).where(F.col("src") != F.col("dst"))
     both = out.select(F.col("src").alias("node_id"), F.col("dst").alias("partner")).unionByName(
         out.select(F.col("dst").alias("node_id"), F.col("src").alias("partner"))
     ).distinct()
-    all_ends = res.seeded.where(F.col("anomaly") == OUTLIER).select(
+    all_ends = res.edges.where(F.col("anomaly") == OUTLIER).select(
         F.explode(F.array_distinct(F.array("src", "dst"))).alias("node_id")
     ).distinct()
     comp = res.components.select(F.col("node_id").alias("_n"), F.col("group_id").alias("_g"))

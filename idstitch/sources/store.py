@@ -10,11 +10,13 @@ object store.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,6 +50,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/idstitch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def input_key(df: DataFrame, **params) -> str:
+    """A short name that changes with the parameters or with the files that ``df`` reads."""
+    spark = df.sparkSession
+    facts = [f"{k}={v}" for k, v in sorted(params.items())]
+    for name in sorted(df.inputFiles()):
+        fs, jpath = _fs(spark, name)
+        status = fs.getFileStatus(jpath)
+        facts.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(facts).encode()).hexdigest()[:16]
+
+
 def publish(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` in full with ``df``; returns the version name."""
     spark = df.sparkSession

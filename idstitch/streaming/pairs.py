@@ -370,7 +370,7 @@ def stream_incremental_groups(stream: DataFrame, out_dir: str, checkpoint: str)
         g2 = current.select(F.col("value").alias("node_2"), F.col("group_id").alias("b"))
         links = pairs.join(g1, "node_1").join(g2, "node_2").select("a", "b").distinct()
         nodes = current.select(F.col("group_id").alias("node")).distinct()
-        merged = cc.min_label_components(links, nodes)
+        merged = cc.component_labels(links, nodes)
         relabel = merged.where(F.col("node") != F.col("label"))
         new_state = (
             state.unionByName(fresh)

@@ -52,7 +52,7 @@ def test_feed_dictionary_edges_and_groups(spark):
     res = resolve(spark, FEED, as_of="2023-12-31", z_threshold=None)
     numbered = {(r["value"], r["type"]): r["node_id"] for r in res.dictionary.collect()}
     assert numbered == {end: n for n, end in enumerate(sorted(ends_of(FEED)), 1)}
-    assert res.seeded.count() == len(FEED)
+    assert res.edges.count() == len(FEED)
     assert partition_of(groups_of(res)) == {ends_of(RING), ends_of(VISITORS), ends_of(PAIR)}
 
 
@@ -69,13 +69,13 @@ def test_feed_arcs_and_rounds(spark):
 def test_feed_short_window_and_zero_threshold(spark):
     res = resolve(spark, FEED, as_of="2023-12-31", window_days=60, z_threshold=None)
     assert partition_of(groups_of(res)) == {ends_of(RING[2:3]), ends_of(PAIR)}
-    zero = resolve(spark, FEED, as_of="2023-12-31", z_threshold=0.0).seeded.collect()
+    zero = resolve(spark, FEED, as_of="2023-12-31", z_threshold=0.0).edges.collect()
     assert {r["anomaly"] == "Normal" for r in zero if r["z_score"] != 0} == {False}
 
 
 def test_feed_single_edge_and_empty_window(spark):
     res = resolve(spark, FEED, as_of="2023-12-31", window_days=10, z_threshold=0.0)
-    (edge,) = res.seeded.collect()
+    (edge,) = res.edges.collect()
     assert edge["z_score"] is None and edge["anomaly"] == "Normal"
     assert partition_of(groups_of(res)) == {ends_of(PAIR)}
     empty = resolve(spark, FEED, as_of="2024-06-01", window_days=10, z_threshold=0.0).groups
@@ -103,10 +103,10 @@ def test_zero_threshold_flags_everything(spark):
 def test_shared_value_modes(spark):
     rows = [("1", "customer_id", "a", "email"), ("1", "shop", "b", "email")]
     by_type = resolve(spark, rows, as_of="2024-06-30")
-    assert by_type.seeded.count() == 2
+    assert by_type.edges.count() == 2
     assert len(partition_of(groups_of(by_type))) == 2
     by_value = resolve(spark, rows, as_of="2024-06-30", match_on="value")
-    assert by_value.seeded.count() == 4
+    assert by_value.edges.count() == 4
     assert [len(g) for g in partition_of(groups_of(by_value))] == [4]
 
 
@@ -117,7 +117,7 @@ def test_repeat_and_reverse(spark):
         ("b", "t", "a", "t", T0 + dt.timedelta(hours=3), "pos"),
     ]
     res = resolve(spark, rows, as_of="2024-06-30")
-    edges = {(r["src"], r["dst"]): (r["observed_at"], r["edge_source"]) for r in res.seeded.collect()}
+    edges = {(r["src"], r["dst"]): (r["observed_at"], r["edge_source"]) for r in res.edges.collect()}
     assert edges == {(1, 2): (T0 + dt.timedelta(hours=1), "crm"), (2, 1): (T0 + dt.timedelta(hours=3), "pos")}
     assert pipeline.seeded_arcs(res).count() == 4
     assert len(partition_of(groups_of(res))) == 1
@@ -125,7 +125,7 @@ def test_repeat_and_reverse(spark):
 
 def test_self_loop(spark):
     res = resolve(spark, [("a", "t", "a", "t")], as_of="2024-06-30")
-    assert res.seeded.count() == 1
+    assert res.edges.count() == 1
     assert pipeline.seeded_arcs(res).count() == 2
     assert groups_of(res) == [(1, "a", "t")]
 
@@ -133,7 +133,7 @@ def test_self_loop(spark):
 def test_degree_follows_column_order(spark):
     rows = [("a", "t", "b", "t"), ("b", "t", "c", "t")]
     res = resolve(spark, rows, as_of="2024-06-30")
-    assert {r["edge_degree"] for r in res.seeded.collect()} == {1}
+    assert {r["edge_degree"] for r in res.edges.collect()} == {1}
 
 
 def hub_rows(first_hub="h1"):
@@ -143,7 +143,7 @@ def hub_rows(first_hub="h1"):
 
 def test_hub_scores_and_groups(spark):
     res = resolve(spark, hub_rows(), as_of="2024-06-30", z_threshold=3.0)
-    z = {round(r["z_score"], 3) for r in res.seeded.collect()}
+    z = {round(r["z_score"], 3) for r in res.edges.collect()}
     assert z == {3.679, -0.263}
     out = groups_of(res)
     assert [len(g) for g in partition_of(out)] == [2] * 28
@@ -153,7 +153,7 @@ def test_hub_scores_and_groups(spark):
 def test_dominant_hub_flags_the_ordinary_pair(spark):
     rows = [(f"n{i:02d}", "device_id", "hub", "email") for i in range(29)] + [("p", "x", "q", "x")]
     res = resolve(spark, rows, as_of="2024-06-30", z_threshold=3.0)
-    flags = {(r["src"], r["dst"]): (round(r["z_score"], 3), r["anomaly"]) for r in res.seeded.collect()}
+    flags = {(r["src"], r["dst"]): (round(r["z_score"], 3), r["anomaly"]) for r in res.edges.collect()}
     assert {v for v in flags.values()} == {(0.183, "Normal"), (-5.295, "Outlier")}
     assert [len(g) for g in partition_of(groups_of(res))] == [30]
 
@@ -167,14 +167,14 @@ def test_identifier_listed_twice(spark):
 def test_label_is_numeric_minimum(spark):
     rows = [(f"a{i}", "t", f"b{i}", "t") for i in range(8)] + [("y", "t", "z1", "t"), ("y", "t", "z2", "t")]
     res = resolve(spark, rows, as_of="2024-06-30", z_threshold=3.0)
-    out = groups_of(res)
-    assert {g for g, v, _ in out if v in ("y", "z1", "z2")} == {9}
+    labels = cc.connected_components(cc.seed_groups(res.edges)).join(res.dictionary, "node_id").collect()
+    assert {r["group_id"] for r in labels if r["value"] in ("y", "z1", "z2")} == {9}
 
 
 def test_tied_times_keep_first_source(spark):
     rows = [("a", "t", "b", "t", T0, "web"), ("a", "t", "b", "t", T0, "crm")]
     res = resolve(spark, rows, as_of="2024-06-30")
-    assert [r["edge_source"] for r in res.seeded.collect()] == ["crm"]
+    assert [r["edge_source"] for r in res.edges.collect()] == ["crm"]
 
 
 def test_fingerprint_separator(spark):
@@ -186,7 +186,7 @@ def test_fingerprint_separator(spark):
 
 def test_one_edge(spark):
     res = resolve(spark, [("a", "t", "b", "t")], as_of="2024-06-30")
-    row = res.seeded.collect()[0]
+    row = res.edges.collect()[0]
     assert row["z_score"] is None and row["anomaly"] == "Normal"
     assert partition_of(groups_of(res)) == {frozenset({("a", "t"), ("b", "t")})}
 
@@ -197,6 +197,8 @@ def test_long_chain(spark):
     comps = res.components
     assert comps.count() == 5000
     assert comps.select("group_id").distinct().count() == 1
+    arcs = pipeline.audit_arcs(res)
+    assert arcs.count() == 2 * len(rows) and arcs.where("group_id is null").count() == 0
     with pytest.raises(cc.NotConvergedError):
         cc.label_rounds(pipeline.seeded_arcs(res), max_rounds=5)
 
@@ -215,7 +217,7 @@ def test_chain_in_random_order(spark):
 def test_null_end(spark):
     res = resolve(spark, [("a", "t", None, "t")], as_of="2024-06-30")
     assert res.dictionary.count() == 2
-    assert res.seeded.count() == 0
+    assert res.edges.count() == 0
     assert res.groups.count() == 0
 
 
