@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idstitch.llm.common import written
-from idstitch.operators.components import min_label_components
+from idstitch.operators.components import component_labels
 
 #: Words end at ASCII white space only.
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -210,7 +210,7 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
 def fingerprint_groups(prints: DataFrame, radius: int = 3) -> DataFrame:
     """``(print, root)``: the group of each distinct fingerprint that is close to another one."""
     links = written(fingerprint_links(prints, radius), "simhash-links")
-    return min_label_components(links).select(F.col("node").alias("print"), F.col("label").alias("root"))
+    return component_labels(links).select(F.col("node").alias("print"), F.col("label").alias("root"))
 
 
 def near_duplicates(
