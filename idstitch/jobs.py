@@ -208,12 +208,11 @@ def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _pairs(spark, tables_dir)
     ids = load_table(spark, tables_dir, "known_ids")
     ups = load_table(spark, tables_dir, "pair_uploads")
-    checks = [quality.not_null_check(pairs, "id_pairs", c)
-              for c in ("observed_at", "node_1", "node_2", "type_1", "type_2")]
-    checks += [
+    checks = [
+        quality.not_null_checks(pairs, "id_pairs", ["observed_at", "node_1", "node_2", "type_1", "type_2"]),
         quality.unique_check(ids, "known_ids", ["node_id"]),
         quality.unique_check(ids, "known_ids", ["value", "type"]),
-        quality.not_null_check(ids, "known_ids", "value"),
+        quality.not_null_checks(ids, "known_ids", ["value"]),
         quality.unique_check(ups, "pair_uploads", ["file_name", "line_no", "loaded_at"]),
         quality.unique_check(ups, "pair_uploads", ["file_name", "line_no"]),
     ]

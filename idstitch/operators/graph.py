@@ -7,6 +7,7 @@ size); each round is checkpointed.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,14 @@ from idstitch.operators.outliers import NORMAL
 from idstitch.plans.reports import group_anchors
 
 
+#: Tables that one plan stacks before they are written as one.
+MOST_TABLES = 50
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
 def normal_links(seeded: DataFrame) -> DataFrame:
     """Undirected Normal links as arcs both ways, self-loops and repeats removed."""
     e = seeded.where((F.col("anomaly") == NORMAL) & (F.col("src") != F.col("dst")))
@@ -37,24 +46,26 @@ def bfs_levels(arcs: DataFrame, roots: DataFrame) -> DataFrame:
     """``(node, hops, parent)``: breadth-first level from the nearest root.
 
     ``parent`` is the smallest neighbour one level closer (NULL for roots).
-    Each round expands only the newest level and removes visited nodes with
-    an anti-join.
+    Each round expands only the newest level. Links are undirected, so what it
+    reaches is new unless it lies in one of the last two levels.
     """
-    visited = roots.select(
+    frontier = roots.select(
         F.col("node"), F.lit(0).alias("hops"), F.lit(None).cast("long").alias("parent")
     ).checkpoint(eager=True)
-    frontier = visited
+    levels, recent = [frontier], frontier
     for k in itertools.count(1):
         step = frontier.join(arcs, frontier["node"] == arcs["src"]).groupBy(arcs["dst"].alias("node")).agg(
             F.min(arcs["src"]).alias("parent")
         )
-        fresh = step.join(visited.select("node"), "node", "left_anti").select(
+        fresh = step.join(recent.select("node"), "node", "left_anti").select(
             "node", F.lit(k).alias("hops"), "parent"
         ).checkpoint(eager=True)
-        if fresh.limit(1).count() == 0:
-            return visited
-        visited = visited.unionByName(fresh).checkpoint(eager=True)
-        frontier = fresh
+        if fresh.isEmpty():
+            return _stacked(levels)
+        levels.append(fresh)
+        if len(levels) > MOST_TABLES:
+            levels = [_stacked(levels).checkpoint(eager=True)]
+        recent, frontier = frontier.unionByName(fresh), fresh
 
 
 def hops_from_anchor(res) -> DataFrame:
@@ -101,7 +112,7 @@ def bridge_links(res, windowed: DataFrame) -> DataFrame:
         return w.join(a, w["x"] == a["_xn"]).join(b, w["y"] == b["_yn"]).select("x", "y", "xh", "xp", "yh", "yp")
 
     walkers = non_tree.checkpoint(eager=True)
-    covered_parts = []
+    covered = []
     while walkers.limit(1).count():
         pos = positions(walkers)
         move_x = F.col("xh") >= F.col("yh")
@@ -109,14 +120,14 @@ def bridge_links(res, windowed: DataFrame) -> DataFrame:
         cov = pos.select(
             F.explode(F.array(F.when(move_x, F.col("x")), F.when(move_y, F.col("y")))).alias("child")
         ).where(F.col("child").isNotNull()).distinct()
-        covered_parts.append(cov.checkpoint(eager=True))
+        covered.append(cov.checkpoint(eager=True))
+        if len(covered) > MOST_TABLES:
+            covered = [_stacked(covered).distinct().checkpoint(eager=True)]
         walkers = pos.select(
             F.when(move_x, F.col("xp")).otherwise(F.col("x")).alias("x"),
             F.when(move_y, F.col("yp")).otherwise(F.col("y")).alias("y"),
         ).where(F.col("x") != F.col("y")).distinct().checkpoint(eager=True)
-    bridges = tree
-    for cov in covered_parts:
-        bridges = bridges.join(cov, "child", "left_anti")
+    bridges = tree.join(_stacked(covered), "child", "left_anti") if covered else tree
     bridges = bridges.select(
         F.least("child", "parent").alias("a"), F.greatest("child", "parent").alias("b")
     ).checkpoint(eager=True)
