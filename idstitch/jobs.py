@@ -2,9 +2,11 @@
 
 Each job takes ``(spark, tables_dir)``, reads ``<tables_dir>/<table>.parquet``
 and returns a DataFrame. The tables are ``id_pairs`` (observations),
-``pair_uploads`` (raw uploaded lines), ``known_ids`` (stored dictionary) and
-``run_settings`` (stored run parameters). Jobs that must write tables write
-them to a fresh folder inside the session's checkpoint folder.
+``pair_uploads`` (raw uploaded lines), ``known_ids`` (stored dictionary),
+``run_settings`` (stored run parameters) and ``live_pairs`` (sightings with
+their arrival). Tables and state that a job stores have a fixed place for its
+input files (see ``store.job_dir``): another call, in the same session or a
+later one, replaces the tables or goes on from the state.
 
 The standard run resolves the observations with the window ending
 2025-07-01, 720 days long, outlier threshold 3.0 and matching on value alone.
@@ -17,11 +19,14 @@ from pyspark.sql import functions as F
 
 from idstitch.operators import components as cc
 from idstitch.operators import encode, graph, outliers, prepare
-from idstitch.plans import feed, pipeline, quality, reports, runs
+from idstitch.plans import feed, identities, pipeline, quality, relations, reports, runs
 from idstitch.sources import known_ids as known
 from idstitch.sources import store, uploads
 from idstitch.streaming import pairs as streams
-from idstitch.sources.pairs import LABELLED_PAIR_SCHEMA, UPLOAD_LINE_SCHEMA, PAIR_COLUMNS, load_table, materialize, normalize_pairs, type_pair_lines
+from idstitch.sources.pairs import (
+    LABELLED_PAIR_SCHEMA, LIVE_PAIR_SCHEMA, PAIR_COLUMNS, UPLOAD_LINE_SCHEMA, load_table, materialize, normalize_pairs,
+    type_pair_lines,
+)
 
 STANDARD = dict(as_of="2025-07-01", window_days=720, z_threshold=3.0, match_on="value")
 BY_TYPE = dict(STANDARD, match_on="value_type")
@@ -72,8 +77,8 @@ def filter_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the standardised pairs as a stored table and read it back."""
-    path = store.work_dir(spark, "pairs-table")
-    return materialize(normalize_pairs(_pairs(spark, tables_dir)), path)
+    pairs = _pairs(spark, tables_dir)
+    return materialize(normalize_pairs(pairs), store.job_dir("pairs-table", pairs))
 
 
 def stack_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,15 +161,22 @@ def resolved_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole standard run; returns its ``(group_id, value, type)`` table.
 
-    Writes the tables ``dictionary``, ``encoded_edges``, ``edges`` (degree,
-    score, flag and group of each edge) and ``groups`` into one folder.
+    Replaces the run's stored tables (see ``pipeline.write_resolution``).
     """
-    return pipeline.write_resolution(_pairs(spark, tables_dir), store.work_dir(spark, "resolution"), **STANDARD)
+    pairs = _pairs(spark, tables_dir)
+    return pipeline.write_resolution(pairs, store.job_dir("resolution", pairs), **STANDARD)
 
 
 def resolve_identities_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``resolve_identities``, with identifiers matched on value and type."""
-    return pipeline.write_resolution(_pairs(spark, tables_dir), store.work_dir(spark, "resolution-by-type"), **BY_TYPE)
+    pairs = _pairs(spark, tables_dir)
+    return pipeline.write_resolution(pairs, store.job_dir("resolution-by-type", pairs), **BY_TYPE)
+
+
+def build_project_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the pairs and the standard run's tables under fixed catalog names."""
+    run_dir = store.job_dir("relations", _pairs(spark, tables_dir))
+    return relations.build_relations(spark, f"{tables_dir.rstrip('/')}/id_pairs.parquet", run_dir, **STANDARD)
 
 
 def resolve_identities_no_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +186,7 @@ def resolve_identities_no_flagging(spark: SparkSession, tables_dir: str) -> Data
 
 def publish_identity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unique identifier -> group lookup, replaced atomically."""
-    path = store.work_dir(spark, "identity-lookup")
+    path = store.job_dir("identity-lookup", _pairs(spark, tables_dir))
     store.publish(_standard_run(spark, tables_dir).lookup, path)
     return store.read_table(spark, path)
 
@@ -182,7 +194,7 @@ def publish_identity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The finished edge working table, written in full."""
     res = _standard_run(spark, tables_dir)
-    path = store.work_dir(spark, "edge-working-table")
+    path = store.job_dir("edge-working-table", _pairs(spark, tables_dir))
     store.publish(pipeline.audit_arcs(res), path)
     return store.read_table(spark, path)
 
@@ -197,7 +209,7 @@ def convergence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_resolution_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stage- and round-resumable run of the standard resolution."""
-    run_dir = store.work_dir(spark, "resumable-run")
+    run_dir = f"{store.tables_root(spark)}/resumable-run"
     return runs.resumable_resolution(_pairs(spark, tables_dir), run_dir, **STANDARD)
 
 
@@ -242,16 +254,27 @@ def tune_z_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_all_run_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "run-groups")
-    return runs.resolve_all_run_settings(
-        _pairs(spark, tables_dir), load_table(spark, tables_dir, "run_settings"), out
-    )
+    pairs, settings = _pairs(spark, tables_dir), load_table(spark, tables_dir, "run_settings")
+    return runs.resolve_all_run_settings(pairs, settings, store.job_dir("run-groups", pairs, settings))
 
 
 def run_settings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_settings_summary(_pairs(spark, tables_dir), load_table(spark, tables_dir, "run_settings"))
 
 
+def group_stability_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups that depend on one source system."""
+    return runs.group_stability_by_source(_pairs(spark, tables_dir), **STANDARD)
+
+
+def outlier_threshold_sweep_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group figures of the live feed under each outlier threshold."""
+    return runs.threshold_sweep(
+        load_table(spark, tables_dir, "live_pairs"), as_of=STANDARD["as_of"], window_days=STANDARD["window_days"],
+        match_on=STANDARD["match_on"],
+    )
+
+
 def group_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     old = _standard_run(spark, tables_dir, as_of="2025-01-01").lookup
     new = _standard_run(spark, tables_dir).lookup
@@ -299,6 +322,12 @@ def outlier_merge_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.outlier_merge_impact(_standard_run(spark, tables_dir))
 
 
+def monthly_people_reached(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct identifiers and people per month and source."""
+    res = _standard_run(spark, tables_dir)
+    return identities.monthly_people_reached(res.windowed, res.lookup)
+
+
 def approx_edge_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = outliers.edge_degrees(_standard_edges(spark, tables_dir))
     q = reports.approx_quantiles(e, "edge_degree", [0.5, 0.9, 0.99, 0.999, 1.0])
@@ -392,9 +421,21 @@ def stale_known_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_known_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = store.work_dir(spark, "known-ids")
-    return known.upsert_known_ids(
-        load_table(spark, tables_dir, "known_ids"), first_seen(spark, tables_dir), path
+    ids = load_table(spark, tables_dir, "known_ids")
+    path = store.job_dir("known-ids", ids, _pairs(spark, tables_dir))
+    return known.upsert_known_ids(ids, first_seen(spark, tables_dir), path)
+
+
+def assign_stable_identity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A number for every identity that lasts from run to run.
+
+    The numbers given to new identifiers belong to the stored dictionary
+    alone, so later observations go on with them.
+    """
+    ids = load_table(spark, tables_dir, "known_ids")
+    lookup = _standard_run(spark, tables_dir).lookup
+    return identities.stable_identity_ids(
+        lookup, ids, first_seen(spark, tables_dir), store.job_dir("identity-numbers", ids)
     )
 
 
@@ -402,9 +443,17 @@ def upsert_known_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_pair_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "uploads")
-    accepted = uploads.ingest_uploads(load_table(spark, tables_dir, "pair_uploads"), out)
-    return accepted.drop("loaded_at")
+    """Load new uploaded files; returns the lines of all files loaded so far."""
+    lines = load_table(spark, tables_dir, "pair_uploads")
+    return uploads.ingest_uploads(lines, store.job_dir("uploads", lines)).drop("loaded_at")
+
+
+def upload_merge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many groups of the standard run each uploaded file would join together."""
+    lines = uploads.first_deliveries(load_table(spark, tables_dir, "pair_uploads"))
+    accepted = uploads.accepted_rows(uploads.classify_lines(lines))
+    recent = prepare.filter_lookback(accepted, STANDARD["window_days"], STANDARD["as_of"])
+    return identities.upload_merge_preview(recent, _standard_run(spark, tables_dir).lookup)
 
 
 def late_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +465,6 @@ def duplicate_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.duplicate_files(load_table(spark, tables_dir, "pair_uploads"))
 
 
-
 # --- streams -----------------------------------------------------------------
 
 
@@ -431,44 +479,62 @@ def _upload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_pairs_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "stream-pairs")
+    out = store.job_dir("stream-pairs", _pairs(spark, tables_dir))
     streams.stream_pairs_to_store(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.read_batches(spark, f"{out}/pairs", LABELLED_PAIR_SCHEMA)
 
 
 def stream_identifier_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "stream-first-seen")
+    out = store.job_dir("stream-first-seen", _pairs(spark, tables_dir))
     streams.stream_identifier_first_seen(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.read_upserts(spark, f"{out}/summary", streams.FIRST_SEEN_SCHEMA, ["value", "type"])
 
 
 def stream_hourly_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "stream-hourly")
+    out = store.job_dir("stream-hourly", _pairs(spark, tables_dir))
     streams.stream_hourly_pair_counts(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.read_upserts(spark, f"{out}/hourly", streams.HOURLY_SCHEMA, ["window_start", "edge_source"])
 
 
 def stream_hub_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "stream-hubs")
+    out = store.job_dir("stream-hubs", _pairs(spark, tables_dir))
     streams.stream_hub_alerts(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.hub_alerts(spark, out)
 
 
 def stream_upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "stream-quarantine")
+    out = store.job_dir("stream-quarantine", load_table(spark, tables_dir, "pair_uploads"))
     streams.stream_upload_quarantine(_upload_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.quarantined_lines(spark, out)
 
 
 def stream_incremental_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "stream-groups")
+    out = store.job_dir("stream-groups", _pairs(spark, tables_dir))
     streams.stream_incremental_groups(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.incremental_groups(spark, out)
 
 
 def stream_windowed_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.work_dir(spark, "stream-window")
+    out = store.job_dir("stream-window", _pairs(spark, tables_dir))
     streams.stream_windowed_resolution(
         _pair_stream(spark, tables_dir), out, f"{out}/_checkpoint", **STANDARD
     )
     return streams.windowed_groups(spark, out)
+
+
+def stream_tag_live_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag each live sighting with the groups of both ends.
+
+    The groups are stored when the stream first starts and stay as they are,
+    also after a restart.
+    """
+    pairs, live = _pairs(spark, tables_dir), load_table(spark, tables_dir, "live_pairs")
+    out = store.job_dir("stream-tags", live, pairs)
+    if store.current_version(spark, f"{out}/groups") is None:
+        store.publish(identities.value_groups(_standard_run(spark, tables_dir).lookup), f"{out}/groups")
+    path = streams.single_file_glob(f"{tables_dir.rstrip('/')}/live_pairs.parquet")
+    streams.stream_tag_pairs(
+        streams.file_stream(spark, path, LIVE_PAIR_SCHEMA), store.read_table(spark, f"{out}/groups"),
+        out, f"{out}/_checkpoint",
+    )
+    return streams.tagged_pairs(spark, out)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from idstitch.functions.columns import asc_nulls_last
 from idstitch.operators import components as cc
 from idstitch.operators import encode, outliers, prepare
 from idstitch.operators.outliers import NORMAL, OUTLIER
@@ -46,7 +47,7 @@ class Resolution:
     dictionary: DataFrame
     edges: DataFrame  # observed_at, src, type_1, dst, type_2, edge_source, edge_id, edge_degree, z_score, anomaly
     params: dict = field(default_factory=dict)
-    run_dir: str | None = None
+    run_dir: str | None = None  # where the rounds of the component search are kept, if at all
     on_round: Callable[[int, int], None] | None = None
 
     @cached_property
@@ -83,6 +84,7 @@ def run_resolution(
     z_threshold: float | None = 3.0,
     match_on: str = "value_type",
     run_dir: str | None = None,
+    resume: bool = True,
     on_round: Callable[[int, int], None] | None = None,
 ) -> Resolution:
     """Run the resolution up to the flagged edges; groups follow when they are asked for.
@@ -95,6 +97,8 @@ def run_resolution(
     With ``run_dir``, the tables ``dictionary``, ``encoded_edges`` and
     ``scored_edges`` and the rounds of the component search are published
     below it, and those already complete there are read, not computed again.
+    With ``resume=False`` the three tables are replaced instead, and the rounds
+    are not kept.
     """
     as_of = prepare.resolve_as_of(as_of)
     spark = pairs.sparkSession
@@ -102,7 +106,7 @@ def run_resolution(
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if run_dir is None:
             return build().checkpoint(eager=True)
-        if store.current_version(spark, f"{run_dir}/{name}") is None:
+        if not resume or store.current_version(spark, f"{run_dir}/{name}") is None:
             store.publish(build(), f"{run_dir}/{name}")
         return store.read_table(spark, f"{run_dir}/{name}")
 
@@ -116,7 +120,7 @@ def run_resolution(
         lambda: outliers.flag_outliers(outliers.score_edges(outliers.edge_degrees(encoded)), z_threshold),
     )
     params = dict(window_days=window_days, as_of=as_of, z_threshold=z_threshold, match_on=match_on)
-    return Resolution(windowed, dictionary, edges, params, run_dir, on_round)
+    return Resolution(windowed, dictionary, edges, params, run_dir if resume else None, on_round)
 
 
 def groups_from_components(edges: DataFrame, components: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -145,15 +149,20 @@ def identity_lookup(components: DataFrame, dictionary: DataFrame) -> DataFrame:
     return members.join(sizes, "group_id").select("value", "type", "group_id", "n_members")
 
 
-def write_resolution(pairs: DataFrame, run_dir: str, **params) -> DataFrame:
-    """The whole job (``params`` as in ``run_resolution``): all its tables written, the groups returned.
+def write_resolution(pairs: DataFrame, run_dir: str, *, ordered: bool = False, **params) -> DataFrame:
+    """The whole job (``params`` as in ``run_resolution``): all its tables replaced, the groups returned.
 
     Publishes ``dictionary``, ``encoded_edges``, ``scored_edges``, ``edges``
-    (the scored edges with their groups) and ``groups`` below ``run_dir``.
+    (the finished working table, see ``audit_arcs``) and ``groups`` below
+    ``run_dir``. ``ordered`` stores the groups sorted by group, type and value,
+    NULLs last.
     """
-    res = run_resolution(pairs, run_dir=run_dir, **params)
-    store.publish(res.labelled_edges, f"{run_dir}/edges")
-    store.publish(res.groups, f"{run_dir}/groups")
+    res = run_resolution(pairs, run_dir=run_dir, resume=False, **params)
+    store.publish(audit_arcs(res), f"{run_dir}/edges")
+    groups = res.groups
+    if ordered:
+        groups = groups.orderBy(*asc_nulls_last("group_id", "type", "value"))
+    store.publish(groups, f"{run_dir}/groups")
     return store.read_table(pairs.sparkSession, f"{run_dir}/groups")
 
 

@@ -32,6 +32,11 @@ LABELLED_PAIR_SCHEMA = T.StructType(
     PAIR_SCHEMA.fields + [T.StructField("expected_group", T.StringType())]
 )
 
+# Sightings as a live feed delivers them.
+LIVE_PAIR_SCHEMA = T.StructType(
+    [T.StructField("arrival_id", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType())] + PAIR_SCHEMA.fields
+)
+
 # Text columns of an uploaded pair file, in the order of its header line.
 UPLOAD_TEXT_COLUMNS = ["timestamp", "node_1", "type_1", "node_2", "type_2", "edge_source", "group"]
 

@@ -35,19 +35,44 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's tables, inside the shared checkpoint folder.
+#: Setting that names the folder of the stored tables (default: the cluster's checkpoint folder).
+TABLES_SETTING = "spark.idstitch.tables.dir"
+
+
+def tables_root(spark: SparkSession) -> str:
+    """The folder that holds all stored tables; it is the same in every session.
 
-    The checkpoint folder (``spark.checkpoint.dir``) is the folder every
-    executor can reach; nothing is written to a machine-local temporary path.
+    It is the one that ``spark.idstitch.tables.dir`` names, else the folder
+    ``idstitch`` in the checkpoint folder (``spark.checkpoint.dir``), which
+    every executor can reach. Nothing is written to a machine-local temporary
+    path.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    named = spark.conf.get(TABLES_SETTING, None)
+    if named:
+        return named.rstrip("/")
+    # Spark gives each session a new folder inside the one that was set.
+    session_dir = spark.sparkContext.getCheckpointDir()
+    base = session_dir.rstrip("/").rsplit("/", 1)[0] if session_dir else spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError(
             "No checkpoint folder is set: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) to a folder shared by the cluster."
         )
-    return f"{base.rstrip('/')}/idstitch/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{base.rstrip('/')}/idstitch"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for tables that only this call needs."""
+    return f"{tables_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(name: str, *inputs: DataFrame) -> str:
+    """The folder of a job's tables and state over ``inputs``, which later sessions find again.
+
+    Changed input files give another folder, so old state never meets them.
+    """
+    keys = "-".join(input_key(df) for df in inputs)
+    return f"{tables_root(inputs[0].sparkSession)}/{name}/{keys}"
 
 
 def input_key(df: DataFrame, **params) -> str:

@@ -86,7 +86,7 @@ def ingest_uploads(lines: DataFrame, store_dir: str) -> DataFrame:
     Files already recorded in ``<store_dir>/loaded_files`` are skipped, so a
     restart or a redelivery loads nothing twice. Each load writes the accepted
     and rejected lines as a new published batch, and records the files only
-    after both are written. Returns the lines accepted by this load.
+    after both are written. Returns the lines accepted by all loads so far.
     """
     spark = lines.sparkSession
     registry_path = f"{store_dir}/loaded_files"
@@ -100,7 +100,9 @@ def ingest_uploads(lines: DataFrame, store_dir: str) -> DataFrame:
     store.publish(rejected_rows(classified), f"{store_dir}/quarantine/{batch}")
     files = classified.select("file_name").distinct().unionByName(loaded).distinct()
     store.publish(files, registry_path)
-    return store.read_table(spark, f"{store_dir}/pairs/{batch}")
+    loads = [f"{store_dir}/pairs/{name}" for name in store.list_names(spark, f"{store_dir}/pairs")]
+    live = [f"{load}/{version}" for load in loads if (version := store.current_version(spark, load))]
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(*live)
 
 
 def late_rows(accepted: DataFrame, max_lag_days: int = 7) -> DataFrame:

@@ -439,3 +439,45 @@ def stream_windowed_resolution(
 def windowed_groups(spark: SparkSession, out_dir: str) -> DataFrame:
     return store.read_table(spark, f"{out_dir}/groups", pipeline.GROUPS_SCHEMA)
 
+
+# --- live tagging ----------------------------------------------------------------
+
+TAG_SCHEMA = T.StructType(
+    [
+        T.StructField("arrival_id", T.LongType()),
+        T.StructField("group_1", T.LongType()),
+        T.StructField("group_2", T.LongType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
+def tag_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The group of both ends of each sighting, and what the sighting would do to them.
+
+    ``groups`` has one ``group_id`` per ``value``. ``status`` is ``incomplete``
+    (an end is NULL), ``same`` (one group), ``joins`` (two groups), ``extends``
+    (one end is new) or ``new`` (both are).
+    """
+    first = groups.select(F.col("value").alias("node_1"), F.col("group_id").alias("group_1"))
+    second = groups.select(F.col("value").alias("node_2"), F.col("group_id").alias("group_2"))
+    g1, g2 = F.col("group_1"), F.col("group_2")
+    status = (
+        F.when(F.col("node_1").isNull() | F.col("node_2").isNull(), "incomplete")
+        .when(g1 == g2, "same")
+        .when(g1.isNotNull() & g2.isNotNull(), "joins")
+        .when(g1.isNotNull() | g2.isNotNull(), "extends")
+        .otherwise("new")
+    )
+    return pairs.join(first, "node_1", "left").join(second, "node_2", "left").select(
+        "arrival_id", g1, g2, status.alias("status")
+    )
+
+
+def stream_tag_pairs(stream: DataFrame, groups: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Append each arriving sighting with its tags (see ``tag_pairs``) to ``<out_dir>/tagged``."""
+    run_batches(stream, lambda batch, k: _write_batch(tag_pairs(batch, groups), f"{out_dir}/tagged", k), checkpoint)
+
+
+def tagged_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/tagged", TAG_SCHEMA)
