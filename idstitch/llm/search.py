@@ -86,17 +86,16 @@ def _score_ranges(rows: DataFrame, block) -> pd.DataFrame:
     return found.groupBy("q").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).toPandas()
 
 
-def _histograms(rows: DataFrame, block, low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Rows per query and bin; bin i holds the scores from ``low + i * width`` on."""
+def _histograms(rows: DataFrame, block, low: np.ndarray, high: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Rows per query and bin; bin i holds the scores from ``low + i * width`` on, none above ``high``."""
 
     def run(batches):
         b = block.value
         counts = np.zeros((len(b.ids), BINS), "i8")
         columns = np.arange(len(b.ids)) * BINS
         for _, scores, other in b.scored(batches):
-            inside = other & (scores >= low)
+            inside = other & (scores >= low) & (scores <= high)
             bins = np.where(inside, scores - low, 0) // width
-            inside &= bins < BINS
             counts += np.bincount((bins + columns)[inside], minlength=counts.size).reshape(counts.shape)
         q, at = np.nonzero(counts)
         yield pd.DataFrame({"q": q, "at": at, "n": counts[q, at]})
@@ -117,7 +116,7 @@ def _kth_scores(rows: DataFrame, block, k: int) -> np.ndarray:
     while True:
         width = np.maximum(1, -(-(high - low + 1) // BINS))
         # Rows of the histogram from its highest bin down, until the k-th is reached.
-        downward = np.cumsum(_histograms(rows, block, low, width)[:, ::-1], axis=1)
+        downward = np.cumsum(_histograms(rows, block, low, high, width)[:, ::-1], axis=1)
         reached = (downward >= wanted[:, None]).argmax(axis=1)
         above = np.where(reached > 0, downward[np.arange(queries), reached - 1], 0)
         low = low + (BINS - 1 - reached) * width

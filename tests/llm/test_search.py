@@ -26,6 +26,13 @@ def test_equals_brute_force_with_ties(spark):
     assert _found(spark, rows, queries, 10) == _brute(rows, queries, 10)
 
 
+def test_close_scores_all_count(spark):
+    rows = [(0, [1]), (1, [0]), (2, [1000]), (3, [1100])]
+    assert _found(spark, rows, rows[:1], 2) == _brute(rows, rows[:1], 2)
+    rows = [(0, [1]), *((i, [i * i % 5003]) for i in range(1, 400))]
+    assert _found(spark, rows, rows[:1], 10) == _brute(rows, rows[:1], 10)
+
+
 def test_large_components_stay_exact(spark):
     rows = [(i, [2**30 + i, -(2**30) - 3 * i]) for i in range(40)]
     assert _found(spark, rows, rows[:3], 5) == _brute(rows, rows[:3], 5)
