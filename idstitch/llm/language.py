@@ -55,6 +55,17 @@ class LanguageModel:
             self._seen[word] = found
         return found
 
+    def covers(self, text: str | None) -> bool:
+        """Whether training saw at least half of the text's words, or some letter of each.
+
+        An untrained model covers every text with letters.
+        """
+        words = words_of(text)
+        if not words or not self.languages:
+            return bool(words)
+        seen = sum(w in self.scores or any(f"{letter}\n" in self.scores for letter in w) for w in words)
+        return 2 * seen >= len(words)
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, share of the evidence for it between 0 and 1)."""
         words = words_of(text)
@@ -112,3 +123,13 @@ def language_of(df: DataFrame, model: LanguageModel, text: str | Column = "text"
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     return F.pandas_udf(run, "lang_pred string, score double")(text)
+
+
+def is_covered(df: DataFrame, model: LanguageModel, text: str | Column = "text") -> Column:
+    """Whether the model has evidence for a text column's language (see ``LanguageModel.covers``)."""
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.covers(t) for t in texts], dtype=bool)
+
+    return F.pandas_udf(run, "boolean")(text)
