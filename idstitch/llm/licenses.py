@@ -32,7 +32,9 @@ class Notice:
     base: bool = False  # its key phrase's places are counted and returned
 
 
-#: Common one-line notices and opening sentences of licence texts.
+_GPL_HEADER = "gnu general public license as published by the free software foundation"
+
+#: Common one-line notices, file headers and opening sentences of licence texts.
 NOTICES = (
     Notice("mit", "released under the mit license", "under the mit license", base=True),
     Notice("apache-2", "licensed under the apache license version 2 0", "apache license version 2", base=True),
@@ -41,6 +43,10 @@ NOTICES = (
            "hereby granted free of charge to any person"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    *(
+        Notice(f"gpl-{n}", f"under the terms of the {key}", key)
+        for n in (2, 3) for key in (f"{_GPL_HEADER} either version {n}", f"{_GPL_HEADER} version {n}")
+    ),
     Notice("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl", "licensed under the gnu affero general public license", "gnu affero general public license"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),

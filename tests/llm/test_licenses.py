@@ -35,5 +35,20 @@ def test_places_equal_brute_force(spark):
     assert [r.labels for r in rows[-2:]] == ["gpl-3", "mit"]
 
 
+def test_gpl_file_headers(spark):
+    header = """ * This program is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation{} {}version {} of the License, or
+ * (at your option) any later version."""
+    texts = [
+        header.format(";", "", ";", "either ", 3), header.format(",", "", ",", "either ", 2),
+        header.format(":", "", ";", "", 2), header.format(";", "Lesser ", ";", "either ", 3),
+        header.format(";", "", ";", "either ", 1),
+    ]
+    rows = sorted(scan_licenses(documents(spark, texts)).collect())
+    assert [r.labels for r in rows] == ["gpl-3", "gpl-2", "gpl-2", "lgpl", ""]
+    assert all(r.n_base == 0 for r in rows)
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, TEXTS).where("false")).count() == 0
