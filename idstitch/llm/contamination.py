@@ -21,7 +21,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Letters and marks of scripts that put no spaces between words: Thai, Lao,
+#: Burmese, Khmer, Tai, Balinese, Javanese, Chinese and Japanese.
+_UNSPACED = (
+    "\u0E01-\u0E3A\u0E40-\u0E4E\u0E81-\u0ECE\u1000-\u103F\u1050-\u108F\u1780-\u17D3\u1950-\u19CF\u1A20-\u1A7C"
+    "\u1B00-\u1B4C\uA980-\uA9C0\uAA60-\uAADF\u3005-\u3007\u3041-\u309F\u30A1-\u30FA\u30FC-\u30FF\u3105-\u312F"
+    "\u31A0-\u31BF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFF"
+)
+UNSPACED = re.compile(f"[{_UNSPACED}]")
 WORD = re.compile(r"\w+")
+WORD_OR_CHARACTER = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 #: Bytes of item text that are sent to the tasks at once.
 BLOCK_BYTES = 16_000_000
@@ -29,6 +38,12 @@ BLOCK_BYTES = 16_000_000
 _BASE = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 
+def _words(text: str | None) -> list[str]:
+    """Lower-case words; in scripts without spaces each character is a word of its own."""
+    text = (text or "").lower()
+    return (WORD_OR_CHARACTER if UNSPACED.search(text) else WORD).findall(text)
+
+
 class _Running:
     """Hashes of all runs of any length in a sequence of word numbers."""
 
@@ -100,7 +115,7 @@ class Benchmark:
         self.numbers: dict[str, int] = {}
         self.items: list[tuple[int, np.ndarray]] = []
         for item_id, text in items:
-            words = WORD.findall((text or "").lower())
+            words = _words(text)
             if len(words) >= shortest:
                 numbers = [self.numbers.setdefault(w, len(self.numbers)) for w in words]
                 self.items.append((item_id, np.array(numbers, "i8")))
@@ -118,7 +133,7 @@ class Benchmark:
     def contained(self, text: str | None) -> list[dict]:
         """The items that a text covers far enough, with their tiles."""
         get = self.numbers.get
-        words = np.array([get(w, -1) for w in WORD.findall((text or "").lower())], "i8")
+        words = np.array([get(w, -1) for w in _words(text)], "i8")
         if len(words) < self.shortest:
             return []
         known = np.nonzero(np.lib.stride_tricks.sliding_window_view(words >= 0, self.shortest).all(axis=1))[0]
@@ -176,9 +191,10 @@ def contaminated(
 
     ``items`` has ``item_id`` and ``text``. An item is held if common runs of
     ``shortest`` words or more cover a share of at least ``coverage`` of its
-    words; case and punctuation don't count. Items of fewer than ``shortest``
-    words can't be told from ordinary text and are never reported. NULL and
-    empty texts hold nothing; repeated rows are reported each.
+    words; case and punctuation don't count, and in scripts without spaces each
+    character is a word. Items of fewer than ``shortest`` words can't be told
+    from ordinary text and are never reported. NULL and empty texts hold
+    nothing; repeated rows are reported each.
     """
     parts = []
     for found in _contained_in(df, F.col(text_col), items, shortest, coverage):

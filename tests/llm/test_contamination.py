@@ -54,6 +54,14 @@ def test_finds_whole_reordered_and_punctuated_items_only(spark):
     assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == list(range(2, len(texts)))
 
 
+def test_scripts_without_spaces(spark):
+    items = ["水在标准大气压下，多少度会沸腾？请回答。", "ประเทศไทยมีกี่จังหวัด", "GPU 计算的速度为什么比 CPU 快"]
+    texts = [f"前言。{items[0]}后记abc", f"ถามว่า{items[1]}ครับ", f"问题：{items[2]}？", "水在标准，大气压很高。多少人会来？", "速度为什么"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.contaminated(documents(spark, texts), table).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(i, i, 1.0) for i in range(3)]
+
+
 def test_blocks_of_items_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 500)
     rng = random.Random(3)
