@@ -25,8 +25,8 @@ from idstitch.llm.tokens import PieceEncoder, vocabulary_path
 #: Tokens in the rest pieces of a shard, on average.
 SHARD_TOKENS = 2_000_000
 
-#: A seed's tokens with the highest weights ask the index.
-QUERY_TERMS = 24
+#: Tokens in at least one of so many pieces have their weights in full rows, which add up faster.
+FREQUENT = 16
 
 _K1, _B = 1.2, 0.75
 
@@ -49,20 +49,27 @@ class ShardIndex:
         rarity = np.log(1 + (len(pieces) - known + 0.5) / (known + 0.5)).astype("f4")
         norm = _K1 * (1 - _B + _B * lengths / lengths.mean())
         weights = rarity[terms] * times * (_K1 + 1) / (times + norm[owner])
-        self.query_terms = [
-            t if len(t) <= QUERY_TERMS else t[np.argpartition(w, -QUERY_TERMS)[-QUERY_TERMS:]]
-            for (t, _), w in zip(distinct, np.split(weights, np.cumsum(sizes)[:-1]))
-        ]
+        self.terms = [t for t, _ in distinct]
+        frequent = np.nonzero(known * FREQUENT >= len(pieces))[0]
+        self.row = np.full(len(known), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), len(pieces)), "f4")
+        full = self.row[terms] >= 0
+        self.rows[self.row[terms[full]], owner[full]] = weights[full]
         order = np.argsort(terms, kind="stable")
         self.owner, self.weights = owner[order], weights[order]
         self.starts = np.append(0, np.cumsum(known))
         self.size = len(pieces)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused pieces that share a query term with the seed, best first."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.query_terms[seed]]
-        owners = np.concatenate([self.owner[s] for s in spans])
-        scores = np.bincount(owners, np.concatenate([self.weights[s] for s in spans]), self.size)
+        """Unused pieces that share a token with the seed, best first."""
+        terms = self.terms[seed]
+        row = self.row[terms]
+        scores = self.rows[row[row >= 0]].sum(axis=0)
+        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms[row < 0]]
+        if spans:
+            owners = np.concatenate([self.owner[s] for s in spans])
+            scores = scores + np.bincount(owners, np.concatenate([self.weights[s] for s in spans]), self.size)
         found = np.nonzero((scores > 0) & unused)[0]
         return found[np.argsort(-scores[found], kind="stable")]
 

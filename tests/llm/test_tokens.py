@@ -96,6 +96,28 @@ def test_packing_uses_every_token_once(spark, tokenizer, monkeypatch):
     assert packing.pack_documents(df.where("false")).count() == 0
 
 
+def test_neighbours_are_ranked_by_all_shared_tokens():
+    rng = np.random.default_rng(6)
+    pieces = [rng.zipf(1.3, rng.integers(1, 300)).clip(max=3000).astype("u2") for _ in range(150)]
+    counts = [dict(zip(*(x.tolist() for x in np.unique(p, return_counts=True)))) for p in pieces]
+    mean = sum(map(len, pieces)) / len(pieces)
+
+    def score(seed, other):
+        total = 0
+        for t in counts[seed].keys() & counts[other].keys():
+            known, n = sum(t in c for c in counts), counts[other][t]
+            rarity = np.log(1 + (len(pieces) - known + 0.5) / (known + 0.5))
+            total += rarity * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(pieces[other]) / mean))
+        return total
+
+    index = packing.ShardIndex(pieces)
+    for seed in range(0, 150, 30):
+        scores = np.array([score(seed, other) for other in range(150)])
+        found = index.neighbours(seed, np.arange(150) != seed)
+        assert sorted(found) == [i for i in np.nonzero(scores)[0] if i != seed]
+        assert (np.diff(scores[found]) < 1e-4).all()
+
+
 def test_neighbours_share_rare_words():
     rng = np.random.default_rng(5)
     topics = [rng.integers(1000 * t, 1000 * t + 60, (20, 50), "u2") for t in range(8)]
