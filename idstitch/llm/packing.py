@@ -35,10 +35,29 @@ def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def _holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(token, n)``: how many pieces hold each token."""
+    known = np.zeros(1 << 16, "i8")
+    for batch in batches:
+        for ids in batch["ids"]:
+            known[np.unique(np.frombuffer(ids, "u2"))] += 1
+    at = np.nonzero(known)[0]
+    yield pd.DataFrame({"token": at, "n": known[at]})
+
+
+def rarities(known: np.ndarray, pieces: int) -> np.ndarray:
+    """BM25 rarity of tokens that so many of the pieces hold."""
+    return np.log(1 + (pieces - known + 0.5) / (known + 0.5)).astype("f4")
+
+
 class ShardIndex:
-    """BM25 inverted index over the pieces of one shard."""
+    """BM25 inverted index over the pieces of one shard.
+
+    ``rarity`` (by token) and ``mean_length`` describe all pieces that are
+    packed; by default they are taken from the shard's own.
+    """
 
-    def __init__(self, pieces: list[np.ndarray]):
+    def __init__(self, pieces: list[np.ndarray], rarity: np.ndarray | None = None, mean_length: float | None = None):
         distinct = [np.unique(p, return_counts=True) for p in pieces]
         sizes = np.array([len(t) for t, _ in distinct])
         terms = np.concatenate([t for t, _ in distinct])
@@ -46,8 +65,8 @@ class ShardIndex:
         owner = np.repeat(np.arange(len(pieces)), sizes)
         lengths = np.array([len(p) for p in pieces], "f4")
         known = np.bincount(terms)
-        rarity = np.log(1 + (len(pieces) - known + 0.5) / (known + 0.5)).astype("f4")
-        norm = _K1 * (1 - _B + _B * lengths / lengths.mean())
+        rarity = rarities(known, len(pieces)) if rarity is None else rarity
+        norm = _K1 * (1 - _B + _B * lengths / np.float32(mean_length or lengths.mean()))
         weights = rarity[terms] * times * (_K1 + 1) / (times + norm[owner])
         self.terms = [t for t, _ in distinct]
         frequent = np.nonzero(known * FREQUENT >= len(pieces))[0]
@@ -74,9 +93,11 @@ class ShardIndex:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def fill_windows(pieces: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def fill_windows(
+    pieces: list[np.ndarray], window: int, rarity: np.ndarray | None = None, mean_length: float | None = None
+) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences of ``(piece, start in it, length)`` that use every token of ``pieces`` once."""
-    index = ShardIndex(pieces)
+    index = ShardIndex(pieces, rarity, mean_length)
     left = np.array([len(p) for p in pieces])
     done = np.zeros(len(pieces), "i8")
     unused = left > 0
@@ -147,8 +168,13 @@ def pack_documents(
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     cut = written(rows.mapInPandas(tokenize, f"{row}, meeting long, ids binary"), "packing-pieces")
     rests = cut.where("ids is not null")
-    tokens = rests.agg(F.sum("length")).first()[0] or 0
+    count, tokens = rests.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     shards = tokens // SHARD_TOKENS + 1
+    holders = rests.select("ids").mapInPandas(_holders, "token int, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    holders = holders.toPandas()
+    known = np.zeros(1 << 16, "i8")
+    known[holders["token"].to_numpy("i8")] = holders["n"]
+    corpus = df.sparkSession.sparkContext.broadcast((rarities(known, count), tokens / max(count, 1)))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -161,7 +187,7 @@ def pack_documents(
         pieces = [np.frombuffer(b, "u2") for b in shard.pop("ids")]
         starts = shard["start"].to_numpy()
         out = []
-        for n, sequence in enumerate(fill_windows(pieces, window)):
+        for n, sequence in enumerate(fill_windows(pieces, window, *corpus.value)):
             offset = 0
             for piece, start, length in sequence:
                 crc = _crc(pieces[piece][start : start + length])

@@ -118,6 +118,15 @@ def test_neighbours_are_ranked_by_all_shared_tokens():
         assert (np.diff(scores[found]) < 1e-4).all()
 
 
+def test_rarity_counts_over_all_pieces():
+    """Token 5 is rare in this shard but common elsewhere, token 6 the other way round."""
+    pieces = [np.array(p, "u2") for p in ([5, 6], [5, 7], [6, 7], [6, 8], [6, 9])]
+    unused = np.arange(5) > 0
+    assert packing.ShardIndex(pieces).neighbours(0, unused)[0] == 1
+    rarity = packing.rarities(np.array([0, 0, 0, 0, 0, 900, 4, 2, 1, 1]), 1000)
+    assert packing.ShardIndex(pieces, rarity, 2.0).neighbours(0, unused).tolist() == [2, 3, 4, 1]
+
+
 def test_neighbours_share_rare_words():
     rng = np.random.default_rng(5)
     topics = [rng.integers(1000 * t, 1000 * t + 60, (20, 50), "u2") for t in range(8)]
