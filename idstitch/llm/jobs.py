@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idstitch.llm import (
-    contamination, language, licenses, packing, search, sharding, simhash, toxicity, warc,
+    contamination, language, licenses, packing, perplexity, search, sharding, simhash, toxicity, warc,
 )
 from idstitch.llm.common import crc32_of_id, read_table
 from idstitch.sources.store import work_dir
@@ -18,6 +18,7 @@ from idstitch.sources.store import work_dir
 #: Documents whose id's CRC-32 has this remainder are kept out of training: (divisor, remainder).
 LANGUAGE_HELD_OUT = (4, 2)
 TOXICITY_HELD_OUT = (5, 0)
+PERPLEXITY_HELD_OUT = (10, 0)
 
 
 def _held_out(fold: tuple[int, int]):
@@ -106,3 +107,12 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return licenses.scan_licenses(docs)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model of those that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    scored = perplexity.score_texts(docs, ~_held_out(PERPLEXITY_HELD_OUT))
+    return scored.select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

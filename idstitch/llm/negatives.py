@@ -51,13 +51,15 @@ class CoverTree:
         self.radii: list[float] = []
         self.parents: list[int] = []
         self.leaves: dict[int, np.ndarray] = {}
-        self._plant(0, np.arange(len(ids)), -1)
+        waiting = [(0, np.arange(len(ids)), -1)]
+        while waiting:
+            waiting += self._plant(*waiting.pop())
 
     def _distances(self, rows: np.ndarray, centre: int) -> np.ndarray:
         return np.sqrt(((self._points[rows] - self._points[centre]) ** 2).sum(axis=1))
 
-    def _plant(self, centre: int, rows: np.ndarray, parent: int) -> None:
-        """Add a node; its children's centres lie more than half its radius apart, or are the furthest ones."""
+    def _plant(self, centre: int, rows: np.ndarray, parent: int) -> list[tuple[int, np.ndarray, int]]:
+        """Add a node and return its children: rows around centres that are more than half its radius apart."""
         node, nearest = len(self.centres), self._distances(rows, centre)
         radius = float(nearest.max())
         self.centres.append(centre)
@@ -65,15 +67,15 @@ class CoverTree:
         self.parents.append(parent)
         if len(rows) <= LEAF_ROWS or radius == 0:
             self.leaves[node] = rows
-            return
+            return []
         centres, owner = [centre], np.zeros(len(rows), "i8")
-        while len(centres) < CHILDREN and nearest.max() > radius / 2:
+        most = min(CHILDREN, -(-2 * len(rows) // LEAF_ROWS))
+        while len(centres) < most and nearest.max() > radius / 2:
             centres.append(int(rows[nearest.argmax()]))
             distances = self._distances(rows, centres[-1])
             closer = distances < nearest
             owner[closer], nearest[closer] = len(centres) - 1, distances[closer]
-        for i, child in enumerate(centres):
-            self._plant(child, rows[owner == i], node)
+        return [(child, rows[owner == i], node) for i, child in enumerate(centres)]
 
     def _bounds(self, vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Highest product that each leaf can hold for each search; -inf if none can lie in the window."""
