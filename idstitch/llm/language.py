@@ -33,23 +33,25 @@ def _grams(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and n-grams per language."""
+    """Log frequencies per language: a table with a row for each known word and n-gram."""
 
     languages: list[str]
-    scores: dict[str, np.ndarray]
+    rows: dict[str, int]
+    table: np.ndarray
     _seen: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
 
     def word_scores(self, word: str) -> np.ndarray:
         """The word's own scores, or the mean scores of its longest known n-grams."""
         found = self._seen.get(word)
         if found is None:
-            found = self.scores.get(word)
+            row = self.rows.get(word)
+            found = None if row is None else self.table[row]
             for size in range(LONGEST_GRAM, 0, -1) if found is None else ():
-                known = [s for g in _grams(word, size) if (s := self.scores.get(g)) is not None]
+                known = [row for g in _grams(word, size) if (row := self.rows.get(g)) is not None]
                 if known:
-                    found = np.mean(known, axis=0)
+                    found = self.table[known].mean(axis=0)
                     break
-            found = np.zeros(len(self.languages)) if found is None else found
+            found = np.zeros(len(self.languages), "f4") if found is None else found
             if len(self._seen) >= MEMORY:
                 self._seen.clear()
             self._seen[word] = found
@@ -63,7 +65,7 @@ class LanguageModel:
         words = words_of(text)
         if not words or not self.languages:
             return bool(words)
-        seen = sum(w in self.scores or any(f"{letter}\n" in self.scores for letter in w) for w in words)
+        seen = sum(w in self.rows or any(f"{letter}\n" in self.rows for letter in w) for w in words)
         return 2 * seen >= len(words)
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -80,10 +82,12 @@ class LanguageModel:
 
 def fit_language_model(
     labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-    sample_rows: int = 20_000, terms: int = 150_000,
+    sample_rows: int = 20_000, share: float = 5e-7,
 ) -> LanguageModel:
-    """Learn from at most about ``sample_rows`` labelled texts; keep the most frequent ``terms``.
+    """Learn from at most about ``sample_rows`` labelled texts.
 
+    A term is kept if at least this ``share`` of all sightings are its own, so
+    the model has fewer than ``1 / share`` terms, whatever the texts hold.
     Rows without text or language are left out. Without any, every text is
     ``und``.
     """
@@ -98,18 +102,18 @@ def fit_language_model(
     # An n-gram counts once for each distinct word, as unseen words are rare ones.
     words = words.persist()
     counts = words.unionByName(count_terms(words, grams, group_col="group", text_col="term"))
-    top = counts.groupBy("term").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "term").limit(terms)
-    found = counts.join(top.select("term"), "term").select("group", "term", "n").toPandas()
+    sightings = counts.agg(F.sum("n")).first()[0] or 0
+    common = counts.groupBy("term").agg(F.sum("n").alias("all")).where(F.col("all") >= share * sightings)
+    found = counts.join(common.select("term"), "term").select("group", "term", "n").toPandas()
     totals = {r["group"]: r["n"] for r in words.groupBy("group").agg(F.sum("n").alias("n")).collect()}
     words.unpersist()
     languages = sorted(totals)
-    place = {lang: i for i, lang in enumerate(languages)}
-    names, at = np.unique(found["term"].to_numpy(object).astype(str), return_inverse=True)
-    table = np.zeros((len(names), len(languages)))
-    np.add.at(table, (at, found["group"].map(place).to_numpy("i8")), found["n"].to_numpy("f8"))
-    size = np.array([totals[lang] for lang in languages], "f8")
-    logs = np.log((table + 0.5) / (size + 0.5 * terms))
-    return LanguageModel(languages, dict(zip(names.tolist(), logs)))
+    at, names = pd.factorize(found["term"])
+    table = np.zeros((len(names), len(languages)), "f4")
+    np.add.at(table, (at, pd.Index(languages).get_indexer(found["group"])), found["n"].to_numpy("f4"))
+    size = np.array([totals[lang] for lang in languages], "f4")
+    table = np.log((table + 0.5) / (size + 0.5 * len(names)))
+    return LanguageModel(languages, {name: row for row, name in enumerate(names)}, table)
 
 
 def language_of(df: DataFrame, model: LanguageModel, text: str | Column = "text") -> Column:

@@ -108,37 +108,38 @@ class CoverTree:
             held = np.isin(labels, kinds) if same_label else (labels != kinds[0]) | (len(kinds) > 1)
             upper[i, ~held] = -np.inf
         order = np.argsort(-upper, axis=0)
-        found = pd.DataFrame({"search": np.zeros(0, "i8"), "score": np.zeros(0, "i8"), "id": np.zeros(0, "i8")})
+        own, score, row = np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "i8")
         worst = np.full(len(anchors), -np.inf)  # the k-th best score so far
-        for turn in order:
-            bound = upper[turn, np.arange(len(anchors))]
-            open_ = np.flatnonzero((bound > -np.inf) & (bound >= worst))
-            if not len(open_):
+        start = 0
+        while start < len(order):  # the best leaf first, then the next 2, 4, 8, ...
+            turn = order[start : 2 * start + 1]
+            bound = np.take_along_axis(upper, turn, axis=0)
+            opened = (bound > -np.inf) & (bound >= worst)
+            if not opened.any():
                 break
-            parts = [found]
-            for leaf in np.unique(turn[open_]):
-                rows, asked = leaves[leaf], open_[turn[open_] == leaf]
-                scores = inner_products(self.vectors[rows], vectors[asked])
-                fits = (scores >= np.maximum(low, worst)[asked]) & (scores <= high[asked])
-                r, s = np.nonzero(fits)
-                r_rows, s_all = rows[r], asked[s]
-                right = ((self.labels[r_rows] == labels[s_all]) == same_label) & (self.ids[r_rows] != anchors[s_all])
-                parts.append(pd.DataFrame({
-                    "search": s_all[right], "score": scores[r[right], s[right]], "id": self.ids[r_rows[right]]
-                }))
-            found = pd.concat(parts).sort_values(["search", "score", "id"], ascending=[True, False, True])
-            place = found.groupby("search").cumcount()
-            last = found[place == k - 1]
-            worst[last["search"]] = last["score"]
-            found = found[place < k]
-        return found
+            start += len(turn)
+            found = [(own, score, row)]
+            for leaf in np.unique(turn[opened]):
+                asked = np.flatnonzero(((turn == leaf) & opened).any(axis=0))
+                scores = inner_products(self.vectors[leaves[leaf]], vectors[asked])
+                r, s = np.nonzero((scores >= np.maximum(low, worst)[asked]) & (scores <= high[asked]))
+                rows, searches = leaves[leaf][r], asked[s]
+                right = ((self.labels[rows] == labels[searches]) == same_label) & (self.ids[rows] != anchors[searches])
+                found.append((searches[right], scores[r[right], s[right]], rows[right]))
+            own, score, row = map(np.concatenate, zip(*found))
+            best = np.lexsort((self.ids[row], -score, own))
+            own, score, row = own[best], score[best], row[best]
+            place = np.arange(len(own)) - np.searchsorted(own, own)
+            worst[own[place == k - 1]] = score[place == k - 1]
+            own, score, row = own[place < k], score[place < k], row[place < k]
+        return pd.DataFrame({"search": own, "score": score.astype("i8"), "id": self.ids[row]})
 
 
 def inner_products(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Exact integer products, one row per vector and one column per query."""
+    """Exact products of integer vectors, one row per vector and one column per query."""
     largest = float(np.abs(rows).max(initial=0)) * float(np.abs(queries).max(initial=0))
     if largest * rows.shape[1] < 2**53:  # then floating-point sums are exact, and fast
-        return (rows.astype("f8") @ queries.astype("f8").T).astype("i8")
+        return rows.astype("f8") @ queries.astype("f8").T
     return rows @ queries.T
 
 

@@ -35,7 +35,7 @@ from idstitch.llm.words import MEMORY
 ORDER = 2
 
 #: Sightings that the shorter context's probability counts for.
-PRIOR = 20.0
+PRIOR = 100.0
 
 #: Added to the count of each word, and to that of unknown words.
 ADDED = 0.1
@@ -44,7 +44,7 @@ ADDED = 0.1
 CHUNK_BYTES = 8 << 20
 
 #: Chunks whose n-grams one task adds up.
-CHUNKS_A_BUCKET = 8
+CHUNKS_A_BUCKET = 1
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -167,7 +167,25 @@ def _in_chunks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chunks)], [*batch.schema.names, "chunk"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema)
-    return written(docs.mapInArrow(run, f"{fields}, chunk long"), "perplexity-chunks")
+    return written(docs.mapInArrow(run, f"{fields}, chunk long"), "perplexity-chunks", codec="zstd")
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers byte by byte of all: high bytes are mostly zeros, which Spark's codecs remove."""
+    return numbers.view("u1").reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, "u1").reshape(8, -1).T).view("u8").ravel()
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted hashes, packed as the steps between them."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(steps), dtype="u8")
 
 
 _COUNTS = "bucket long, size int, chunk long, keys binary, counts binary"
@@ -182,33 +200,39 @@ def _counted(chunks: DataFrame, order: int, buckets: int) -> DataFrame:
                 grams = Grams(rows["text"], rows["trained"], order)
                 out = []
                 for size, (keys, counts) in enumerate(zip(grams.keys, grams.counts), 1):
-                    bucket = (keys % np.uint64(buckets)).astype("i8")
-                    by_bucket = np.argsort(bucket, kind="stable")
-                    found, starts = np.unique(bucket[by_bucket], return_index=True)
-                    for b, part in zip(found, np.split(by_bucket, starts[1:])):
-                        out.append((b, size, chunk, keys[part].tobytes(), counts[part].tobytes()))
+                    bucket = keys // np.uint64(2**64 // buckets + 1)
+                    found, starts = np.unique(bucket, return_index=True)
+                    for b, part, n in zip(found, np.split(keys, starts[1:]), np.split(counts, starts[1:])):
+                        out.append((int(b), size, chunk, _steps(part), _packed(n)))
                 yield pd.DataFrame(out, columns=["bucket", "size", "chunk", "keys", "counts"])
 
     return chunks.select("chunk", "text", "trained").mapInPandas(run, _COUNTS)
 
 
+def _added_up(rows: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks' hashes, their counts in a row, each one's place among the distinct hashes, and the sums there."""
+    keys = [_keys(k) for k in rows["keys"]]
+    counts = np.concatenate([_unpacked(c) for c in rows["counts"]])
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return keys, counts, at, np.bincount(at, counts, len(distinct)).astype("u8")
+
+
 def _totals(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each chunk the totals that differ from its own counts; the words' sums have no chunk."""
+    """For each chunk the totals that differ from its own counts."""
     out = []
     for size, same in rows.groupby("size"):
-        keys = [np.frombuffer(k, "u8") for k in same["keys"]]
-        counts = np.concatenate([np.frombuffer(c, "i8") for c in same["counts"]])
-        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(at, counts, len(distinct)).astype("i8")
-        if size == 1:
-            out.append((size, None, b"", np.array([sums.sum(), (sums > 0).sum()]).tobytes()))
-        other = sums[at] != counts
-        ends = np.cumsum([len(k) for k in keys])
-        for chunk, own, end in zip(same["chunk"], keys, ends):
-            differ = other[end - len(own) : end]
-            if differ.any():
-                out.append((size, chunk, own[differ].tobytes(), sums[at[end - len(own) : end][differ]].tobytes()))
-    return pd.DataFrame(out, columns=["size", "chunk", "keys", "counts"]).astype({"chunk": "Int64"})
+        keys, counts, at, sums = _added_up(same)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        for chunk, own, n, total in zip(same["chunk"], keys, np.split(counts, ends), np.split(sums[at], ends)):
+            if (n != total).any():
+                out.append((size, chunk, _steps(own[n != total]), _packed(total[n != total])))
+    return pd.DataFrame(out, columns=["size", "chunk", "keys", "counts"])
+
+
+def _vocabulary(rows: pd.DataFrame) -> pd.DataFrame:
+    """Tokens of the training texts, and distinct ones."""
+    sums = _added_up(rows)[-1]
+    return pd.DataFrame({"tokens": [int(sums.sum())], "words": [int((sums > 0).sum())]})
 
 
 def score_texts(
@@ -230,19 +254,16 @@ def score_texts(
         F.coalesce(trained, F.lit(False)).alias("trained"),
     ))
     buckets = max(32, chunks.select("chunk").distinct().count() // CHUNKS_A_BUCKET)
-    totals = written(
-        _counted(chunks, order, buckets).groupBy("bucket").applyInPandas(
-            _totals, "size int, chunk long, keys binary, counts binary"
-        ), "perplexity-totals",
-    )
-    sums = [np.frombuffer(r["counts"], "i8") for r in totals.where("chunk is null").select("counts").toLocalIterator()]
-    tokens, words = map(int, np.sum(sums, axis=0)) if sums else (0, 0)
+    by_bucket = lambda size: _counted(chunks, size, buckets).groupBy("bucket")
+    sums = by_bucket(1).applyInPandas(_vocabulary, "tokens long, words long").agg(F.sum("tokens"), F.sum("words"))
+    tokens, words = (n or 0 for n in sums.first())
+    totals = by_bucket(order).applyInPandas(_totals, "size int, chunk long, keys binary, counts binary")
 
     def run(rows: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         grams = Grams(rows["text"], rows["trained"], order)
         for size, keys, counts in zip(other["size"], other["keys"], other["counts"]):
-            at = np.searchsorted(grams.keys[size - 1], np.frombuffer(keys, "u8"))
-            grams.counts[size - 1][at] = np.frombuffer(counts, "i8")
+            at = np.searchsorted(grams.keys[size - 1], _keys(keys))
+            grams.counts[size - 1][at] = _unpacked(counts)
         model = Automaton(grams, tokens, words, prior)
         codes, starts = grams.at[0], grams.ends - grams.lengths + 1
         start = model.after[codes[0]]
@@ -254,7 +275,7 @@ def score_texts(
         })
 
     kind = chunks.schema["id"].dataType.simpleString()
-    scored = chunks.groupBy("chunk").cogroup(totals.where("chunk is not null").groupBy("chunk")).applyInPandas(
+    scored = chunks.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInPandas(
         run, f"id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", id_col)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -10,8 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Digits, fractions and other signs for numbers, which ``\w`` takes for part of a word.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+
 #: Runs of letters.
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(rf"[^\W_{_NUMBERS}]+")
 
 #: Distinct words that a Python worker keeps looked-up results for.
 MEMORY = 300_000
