@@ -75,21 +75,30 @@ def tiles(item: np.ndarray, text: np.ndarray, shortest: int) -> list[tuple[int,
     own, other = _Running(item), _Running(text)
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
     found = []
+
+    def common(size: int) -> tuple[list[tuple[int, int]], dict[int, list[int]]]:
+        """Unmarked runs of ``size`` words with equal hashes: those of the item, and the text's places by hash."""
+        ours, at = _free_runs(own, free_item, size, most)
+        theirs, places = _free_runs(other, free_text, size, most)
+        shared = np.isin(theirs, ours)
+        by_hash: dict[int, list[int]] = {}
+        for key, place in zip(theirs[shared].tolist(), places[shared].tolist()):
+            by_hash.setdefault(key, []).append(place)
+        return list(zip(ours.tolist(), at.tolist())) if by_hash else [], by_hash
+
     size = min(len(item), len(text))
     while size >= shortest:
-        ours, theirs = own.runs(size, most), other.runs(size, most)
-        marked_item, marked_text = (np.append(0, np.cumsum(~free)) for free in (free_item, free_text))
-        ours_free = np.nonzero(marked_item[size:] == marked_item[:-size])[0]
-        theirs_free = np.nonzero(marked_text[size:] == marked_text[:-size])[0]
-        if not len(ours_free) or not len(theirs_free):
-            size = min(size - 1, max(_longest(free_item), 0), max(_longest(free_text), 0))
-            continue
-        theirs_free = theirs_free[np.isin(theirs[theirs_free], ours[ours_free])]
-        by_hash: dict[int, list[int]] = {}
-        for place in theirs_free.tolist():
-            by_hash.setdefault(int(theirs[place]), []).append(place)
-        for i in ours_free.tolist() if by_hash else ():
-            for j in by_hash.get(int(ours[i]), ()):
+        # A common run holds shorter ones, so halving finds the longest.
+        low = shortest - 1
+        while low < size:
+            middle = (low + size + 1) // 2
+            ours, theirs = (_free_runs(r, f, middle, most)[0] for r, f in ((own, free_item), (other, free_text)))
+            low, size = (middle, size) if np.isin(ours, theirs).any() else (low, middle - 1)
+        if size < shortest:
+            break
+        runs, by_hash = common(size)
+        for key, i in runs:
+            for j in by_hash.get(key, ()):
                 if (
                     free_item[i : i + size].all() and free_text[j : j + size].all()
                     and np.array_equal(item[i : i + size], text[j : j + size])
@@ -101,10 +110,11 @@ def tiles(item: np.ndarray, text: np.ndarray, shortest: int) -> list[tuple[int,
     return found
 
 
-def _longest(free: np.ndarray) -> int:
-    """Length of the longest run of True."""
-    ends = np.nonzero(~np.concatenate(([False], free, [False])))[0]
-    return int(np.diff(ends).max()) - 1
+def _free_runs(running: _Running, free: np.ndarray, size: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the runs of ``size`` words that hold no marked word."""
+    marked = np.append(0, np.cumsum(~free))
+    places = np.nonzero(marked[size:] == marked[:-size])[0]
+    return running.runs(size, most)[places], places
 
 
 class Benchmark:

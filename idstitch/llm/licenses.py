@@ -77,32 +77,23 @@ def _licence_words(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     return split.withColumn("found", places).drop("parts", "lead")
 
 
-def _places(words: list[str], first: int, rarity: dict[str, float]) -> Column:
-    """Array of ``(step, word, weight)``: the words and how far from a start they stand."""
-    return F.array(*[
-        F.struct(F.lit(first + i).alias("step"), F.lit(w).alias("word"), F.lit(rarity[w]).alias("weight"))
-        for i, w in enumerate(words)
-    ])
-
-
-def _is_there(found: Column, start: Column, place: Column) -> Column:
-    return F.array_contains(found, F.struct((start + place["step"]).alias("at"), place["word"].alias("word")))
+def _starts(found: Column, word: str, step: int) -> Column:
+    """Where a phrase would start whose word number ``step`` is each ``word`` of the text."""
+    return F.transform(F.filter(found, lambda x: x["word"] == word), lambda x: x["at"] - step)
 
 
 def _proposed(found: Column, notice: Notice, rarity: dict[str, float]) -> Column:
-    """Starts of the key phrase, found from its rarest word and confirmed word for word.
+    """Starts of the key phrase: the shifted places of its words, intersected from the rarest word on.
 
-    The words are looked for from the rarest down, so most places end at the second.
+    Texts without the rarest word, which are most, end there.
     """
     key = notice.key.split()
     order = sorted(range(len(key)), key=lambda i: (-rarity[key[i]], i))
-    rarest = order[0]
-    anchors = F.filter(found, lambda x: x["word"] == key[rarest])
-    others = F.array(*[
-        F.struct(F.lit(i).alias("step"), F.lit(key[i]).alias("word")) for i in order[1:]
-    ])
-    starts = F.transform(anchors, lambda x: x["at"] - rarest)
-    return F.filter(starts, lambda s: F.forall(others, lambda place: _is_there(found, s, place)))
+    starts = _starts(found, key[order[0]], order[0])
+    for i in order[1:]:
+        starts = F.array_intersect(starts, _starts(found, key[i], i))
+    rarest = F.exists(found, lambda x: x["word"] == key[order[0]])
+    return F.when(rarest, starts).otherwise(F.array().cast("array<int>"))
 
 
 def _share(found: Column, starts: Column, notice: Notice, rarity: dict[str, float]) -> Column:
@@ -110,13 +101,21 @@ def _share(found: Column, starts: Column, notice: Notice, rarity: dict[str, floa
     words, key = notice.text.split(), notice.key.split()
     offset = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
     total = sum(rarity[w] for w in words)
-    places = _places(words, -offset, rarity)
 
-    def at(start: Column) -> Column:
-        there = F.filter(places, lambda place: _is_there(found, start, place))
-        return F.aggregate(there, F.lit(0.0), lambda a, place: a + place["weight"]) / total
+    def weighted(word: str, step: int) -> Column:
+        weight = F.lit(rarity[word]).alias("weight")
+        held = F.array_intersect(starts, _starts(found, word, step))
+        return F.transform(held, lambda start: F.struct(start.alias("start"), weight))
+
+    there = F.array_sort(F.concat(*[weighted(w, i - offset) for i, w in enumerate(words)]))
+
+    def add(best: Column, hit: Column) -> Column:
+        """Add up the weights of each start, which stand together, and keep the largest sum."""
+        weight = hit["weight"] + F.when(best["start"] == hit["start"], best["sum"]).otherwise(0.0)
+        return F.struct(hit["start"].alias("start"), weight.alias("sum"), F.greatest(best["most"], weight).alias("most"))
 
-    return F.coalesce(F.array_max(F.transform(starts, at)), F.lit(0.0))
+    nothing = F.struct(F.lit(None).cast("int").alias("start"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"))
+    return F.when(F.size(starts) > 0, F.aggregate(there, nothing, add)["most"] / total).otherwise(0.0)
 
 
 def scan_licenses(df: DataFrame, text_col: str = "text", notices: tuple[Notice, ...] = NOTICES) -> DataFrame:

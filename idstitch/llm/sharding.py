@@ -1,8 +1,9 @@
 """Deal rows into shards that all have the mixture of the whole table.
 
 Proportional stratified interleaving: the rows of each source are put into a
-seeded random order; a row's fractional rank is its place in that order
-divided by the source's size. Sorted by fractional rank, every stretch of the
+seeded random order; a row's fractional rank is its place in that order, plus
+a seeded offset of the source between 0 and 1, divided by the source's size.
+Without the offset, all sources of one row would meet in the middle. Sorted by fractional rank, every stretch of the
 table holds each source in its overall share, so equal cuts give shards of one
 mixture whose row counts differ by at most one.
 
@@ -74,7 +75,8 @@ def interleave_shards(
     total = rows.count()
     cells = max(1, total // CELL_ROWS)
     ranked = _rank(rows, "_random", ["_source"], cells, ["_id"], "_rank").join(per_source, "_source")
-    ranked = ranked.withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_size"))
+    offset = (F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(1 << 30)) + 0.5) / (1 << 30)
+    ranked = ranked.withColumn("_fraction", (F.col("_rank") + offset) / F.col("_size"))
     placed = _rank(ranked.withColumn("_all", F.lit(0)), "_fraction", ["_all"], cells, ["_source", "_id"], "_position")
     # Shard s holds the positions from ceil(s * total / shards) on.
     position = F.col("_position")

@@ -138,7 +138,7 @@ def _linear(rows: list[np.ndarray], target: np.ndarray, size: int, steps: int =
 
 def fit_toxicity_model(
     labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    sample_rows: int = 20_000, terms: int = 4_000,
+    sample_rows: int = 20_000,
 ) -> ToxicityModel:
     """Learn from at most about ``sample_rows`` labelled texts (label 1 toxic, 0 not).
 
@@ -164,7 +164,7 @@ def fit_toxicity_model(
     share = F.col("bad") / (F.col("bad") + F.col("good"))
     strength = F.col("bad") * F.log(share * ((bad + good) / bad))
     top = by_term.where((share > 0.5) & (strength > CHANCE)).withColumn("strength", strength)
-    top = top.orderBy(F.desc("strength"), "term").limit(terms).toPandas()
+    top = top.toPandas().sort_values(["strength", "term"], ascending=[False, True])  # bounded by the sample
     places = {t: i for i, t in enumerate(top["term"])}
     model = ToxicityModel(places, np.zeros(len(places) + len(PATTERNS)), 0.0)
     shared = rows.sparkSession.sparkContext.broadcast(model)

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 
@@ -35,6 +36,15 @@ def test_tiles_equal_brute_force():
         assert [n for *_, n in found] == [n for *_, n in _brute_tiles(item, text, 3)]
 
 
+def test_long_item_in_a_long_text():
+    rng = np.random.default_rng(2)
+    item = rng.integers(0, 5000, 2000)
+    text = np.concatenate([rng.integers(0, 5000, 50_000), item[900:], rng.integers(0, 5000, 50_000), item[:900]])
+    start = time.monotonic()
+    assert contamination.tiles(item, text, 5)[:2] == [(900, 50_000, 1100), (0, 101_100, 900)]
+    assert time.monotonic() - start < 5
+
+
 def test_finds_whole_reordered_and_punctuated_items_only(spark):
     rng = random.Random(2)
     items = [prose(rng, 40, 5000) for _ in range(4)]

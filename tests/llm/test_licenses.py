@@ -1,4 +1,5 @@
 import re
+import time
 
 from idstitch.llm.licenses import scan_licenses
 from tests.llm.helpers import ODD_TEXTS, documents
@@ -50,5 +51,13 @@ def test_gpl_file_headers(spark):
     assert all(r.n_base == 0 for r in rows)
 
 
+def test_long_text_full_of_notices(spark):
+    df = documents(spark, ["Released under the MIT license. " * 30_000])  # a megabyte
+    start = time.monotonic()
+    row = scan_licenses(df).collect()[0]
+    assert (row.n_base, row.first_word, row.last_word, row.labels, row.score) == (30_000, 1, 149_996, "mit", 1.0)
+    assert time.monotonic() - start < 60
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, TEXTS).where("false")).count() == 0

@@ -1,6 +1,7 @@
+import random
 from collections import Counter
 
-from idstitch.llm.sharding import interleave_shards
+from idstitch.llm.sharding import _rank, interleave_shards
 
 
 def _table(spark, sources):
@@ -21,6 +22,25 @@ def test_shards_are_even_and_hold_the_mixture(spark):
         assert all(abs(per_shard[s] - whole / 8) <= 2 for s in range(8)), source
 
 
+def test_many_sources_of_one_row_do_not_meet(spark):
+    sources = ["large"] * 2000 + [f"small-{i}" for i in range(2000)]
+    out = interleave_shards(_table(spark, sources), "source", shards=8).collect()
+    large = Counter(r["shard"] for r in out if r.source == "large")
+    assert all(200 <= large[s] <= 300 for s in range(8)), large  # half of 500 rows
+
+
+def test_ranks_equal_plain_python(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice("abb"), rng.choice([0.0, 0.25, rng.random()])) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, source string, place double")
+    expected = {}
+    for source in "ab":
+        group = sorted((place, i) for i, s, place in rows if s == source)
+        expected |= {i: rank for rank, (_, i) in enumerate(group)}
+    ranked = _rank(df, "place", ["source"], 40, ["id"], "rank").collect()
+    assert {r.id: r["rank"] for r in ranked} == expected
+
+
 def test_one_hot_repeated_row_and_few_rows(spark):
     same = spark.createDataFrame([(1, "a")] * 5000, "doc_id long, source string")
     sizes = Counter(r["shard"] for r in interleave_shards(same, "source").collect())
