@@ -14,12 +14,14 @@ The standard run resolves the observations with the window ending
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idstitch.operators import components as cc
 from idstitch.operators import encode, graph, outliers, prepare
-from idstitch.plans import feed, identities, pipeline, quality, relations, reports, runs
+from idstitch.plans import feed, identities, people, pipeline, quality, relations, reports, runs
 from idstitch.sources import known_ids as known
 from idstitch.sources import store, uploads
 from idstitch.streaming import pairs as streams
@@ -78,7 +80,7 @@ def filter_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialize_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the standardised pairs as a stored table and read it back."""
     pairs = _pairs(spark, tables_dir)
-    return materialize(normalize_pairs(pairs), store.job_dir("pairs-table", pairs))
+    return materialize(normalize_pairs(pairs), store.job_dir(spark, "pairs-table", tables_dir))
 
 
 def stack_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,18 +166,18 @@ def resolve_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     Replaces the run's stored tables (see ``pipeline.write_resolution``).
     """
     pairs = _pairs(spark, tables_dir)
-    return pipeline.write_resolution(pairs, store.job_dir("resolution", pairs), **STANDARD)
+    return pipeline.write_resolution(pairs, store.job_dir(spark, "resolution", tables_dir), **STANDARD)
 
 
 def resolve_identities_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``resolve_identities``, with identifiers matched on value and type."""
     pairs = _pairs(spark, tables_dir)
-    return pipeline.write_resolution(pairs, store.job_dir("resolution-by-type", pairs), **BY_TYPE)
+    return pipeline.write_resolution(pairs, store.job_dir(spark, "resolution-by-type", tables_dir), **BY_TYPE)
 
 
 def build_project_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the pairs and the standard run's tables under fixed catalog names."""
-    run_dir = store.job_dir("relations", _pairs(spark, tables_dir))
+    run_dir = store.job_dir(spark, "relations", tables_dir)
     return relations.build_relations(spark, f"{tables_dir.rstrip('/')}/id_pairs.parquet", run_dir, **STANDARD)
 
 
@@ -184,9 +186,26 @@ def resolve_identities_no_flagging(spark: SparkSession, tables_dir: str) -> Data
     return res.lookup.select("group_id", "value", "type")
 
 
+def _people(spark: SparkSession, tables_dir: str) -> people.People:
+    return people.find_people(_pairs(spark, tables_dir), as_of=STANDARD["as_of"], window_days=STANDARD["window_days"])
+
+
+def resolve_identities_without_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job with hubs taken out in rounds, however large they are.
+
+    Replaces the stored tables ``groups`` and ``removed_edges``.
+    """
+    return people.write_people(_people(spark, tables_dir), store.job_dir(spark, "people", tables_dir))
+
+
+def daily_active_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People seen within a week, a month and a quarter of every day."""
+    return people.active_people(_people(spark, tables_dir), dt.date(2023, 10, 10), dt.date(2025, 7, 1))
+
+
 def publish_identity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unique identifier -> group lookup, replaced atomically."""
-    path = store.job_dir("identity-lookup", _pairs(spark, tables_dir))
+    path = store.job_dir(spark, "identity-lookup", tables_dir)
     store.publish(_standard_run(spark, tables_dir).lookup, path)
     return store.read_table(spark, path)
 
@@ -194,7 +213,7 @@ def publish_identity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The finished edge working table, written in full."""
     res = _standard_run(spark, tables_dir)
-    path = store.job_dir("edge-working-table", _pairs(spark, tables_dir))
+    path = store.job_dir(spark, "edge-working-table", tables_dir)
     store.publish(pipeline.audit_arcs(res), path)
     return store.read_table(spark, path)
 
@@ -255,7 +274,7 @@ def tune_z_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_all_run_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs, settings = _pairs(spark, tables_dir), load_table(spark, tables_dir, "run_settings")
-    return runs.resolve_all_run_settings(pairs, settings, store.job_dir("run-groups", pairs, settings))
+    return runs.resolve_all_run_settings(pairs, settings, store.job_dir(spark, "run-groups", tables_dir))
 
 
 def run_settings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,8 +440,10 @@ def stale_known_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_known_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ids = load_table(spark, tables_dir, "known_ids")
-    path = store.job_dir("known-ids", ids, _pairs(spark, tables_dir))
+    """Merge the window's identifiers into the dictionary of the last call, at first into ``known_ids``."""
+    path = store.job_dir(spark, "known-ids", tables_dir)
+    stored = store.current_version(spark, path) is not None
+    ids = store.read_table(spark, path) if stored else load_table(spark, tables_dir, "known_ids")
     return known.upsert_known_ids(ids, first_seen(spark, tables_dir), path)
 
 
@@ -435,7 +456,7 @@ def assign_stable_identity_ids(spark: SparkSession, tables_dir: str) -> DataFram
     ids = load_table(spark, tables_dir, "known_ids")
     lookup = _standard_run(spark, tables_dir).lookup
     return identities.stable_identity_ids(
-        lookup, ids, first_seen(spark, tables_dir), store.job_dir("identity-numbers", ids)
+        lookup, ids, first_seen(spark, tables_dir), store.job_dir(spark, "identity-numbers", tables_dir)
     )
 
 
@@ -445,7 +466,7 @@ def assign_stable_identity_ids(spark: SparkSession, tables_dir: str) -> DataFram
 def ingest_pair_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load new uploaded files; returns the lines of all files loaded so far."""
     lines = load_table(spark, tables_dir, "pair_uploads")
-    return uploads.ingest_uploads(lines, store.job_dir("uploads", lines)).drop("loaded_at")
+    return uploads.ingest_uploads(lines, store.job_dir(spark, "uploads", tables_dir)).drop("loaded_at")
 
 
 def upload_merge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,43 +500,43 @@ def _upload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_pairs_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.job_dir("stream-pairs", _pairs(spark, tables_dir))
+    out = store.job_dir(spark, "stream-pairs", tables_dir)
     streams.stream_pairs_to_store(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.read_batches(spark, f"{out}/pairs", LABELLED_PAIR_SCHEMA)
 
 
 def stream_identifier_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.job_dir("stream-first-seen", _pairs(spark, tables_dir))
+    out = store.job_dir(spark, "stream-first-seen", tables_dir)
     streams.stream_identifier_first_seen(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.read_upserts(spark, f"{out}/summary", streams.FIRST_SEEN_SCHEMA, ["value", "type"])
 
 
 def stream_hourly_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.job_dir("stream-hourly", _pairs(spark, tables_dir))
+    out = store.job_dir(spark, "stream-hourly", tables_dir)
     streams.stream_hourly_pair_counts(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.read_upserts(spark, f"{out}/hourly", streams.HOURLY_SCHEMA, ["window_start", "edge_source"])
 
 
 def stream_hub_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.job_dir("stream-hubs", _pairs(spark, tables_dir))
+    out = store.job_dir(spark, "stream-hubs", tables_dir)
     streams.stream_hub_alerts(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.hub_alerts(spark, out)
 
 
 def stream_upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.job_dir("stream-quarantine", load_table(spark, tables_dir, "pair_uploads"))
+    out = store.job_dir(spark, "stream-quarantine", tables_dir)
     streams.stream_upload_quarantine(_upload_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.quarantined_lines(spark, out)
 
 
 def stream_incremental_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.job_dir("stream-groups", _pairs(spark, tables_dir))
+    out = store.job_dir(spark, "stream-groups", tables_dir)
     streams.stream_incremental_groups(_pair_stream(spark, tables_dir), out, f"{out}/_checkpoint")
     return streams.incremental_groups(spark, out)
 
 
 def stream_windowed_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = store.job_dir("stream-window", _pairs(spark, tables_dir))
+    out = store.job_dir(spark, "stream-window", tables_dir)
     streams.stream_windowed_resolution(
         _pair_stream(spark, tables_dir), out, f"{out}/_checkpoint", **STANDARD
     )
@@ -529,7 +550,7 @@ def stream_tag_live_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     also after a restart.
     """
     pairs, live = _pairs(spark, tables_dir), load_table(spark, tables_dir, "live_pairs")
-    out = store.job_dir("stream-tags", live, pairs)
+    out = store.job_dir(spark, "stream-tags", tables_dir)
     if store.current_version(spark, f"{out}/groups") is None:
         store.publish(identities.value_groups(_standard_run(spark, tables_dir).lookup), f"{out}/groups")
     path = streams.single_file_glob(f"{tables_dir.rstrip('/')}/live_pairs.parquet")

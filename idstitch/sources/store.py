@@ -66,13 +66,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{tables_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(name: str, *inputs: DataFrame) -> str:
-    """The folder of a job's tables and state over ``inputs``, which later sessions find again.
+def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of a job's tables and state over ``tables_dir``, which later sessions find again.
 
-    Changed input files give another folder, so old state never meets them.
+    It stays the same when the input changes: tables are replaced there, and
+    jobs that load each file or row once go on from what they have.
     """
-    keys = "-".join(input_key(df) for df in inputs)
-    return f"{tables_root(inputs[0].sparkSession)}/{name}/{keys}"
+    key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{tables_root(spark)}/{name}/{key}"
 
 
 def input_key(df: DataFrame, **params) -> str:
