@@ -7,9 +7,9 @@ left to right: the reader carries the state and adds up log-probabilities.
 
 The model of a large corpus fits no single machine, and a text needs only few of
 its n-grams. So texts are dealt into chunks of bounded size. Every chunk sends
-its n-grams' counts to be added up over all chunks, gets back the totals that
-differ from its own counts, and builds the part of the automaton that its texts
-can reach.
+its n-grams' counts to be added up over all chunks, gets back how often the others
+saw them, and builds the part of the automaton that its texts can reach. Numbers
+come back in the order of the n-grams, which the chunk can tell from its texts.
 
 Probabilities have a Dirichlet prior: the shorter context's probability counts
 as ``PRIOR`` further sightings. N-grams are known by 64-bit hashes.
@@ -217,16 +217,15 @@ def _added_up(rows: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndar
     return keys, counts, at, np.bincount(at, counts, len(distinct)).astype("u8")
 
 
-def _totals(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each chunk the totals that differ from its own counts."""
+def _seen_elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each chunk, how often other chunks saw its n-grams, in the order of their hashes."""
     out = []
-    for size, same in rows.groupby("size"):
+    for (bucket, size), same in rows.groupby(["bucket", "size"]):
         keys, counts, at, sums = _added_up(same)
         ends = np.cumsum([len(k) for k in keys])[:-1]
-        for chunk, own, n, total in zip(same["chunk"], keys, np.split(counts, ends), np.split(sums[at], ends)):
-            if (n != total).any():
-                out.append((size, chunk, _steps(own[n != total]), _packed(total[n != total])))
-    return pd.DataFrame(out, columns=["size", "chunk", "keys", "counts"])
+        others = np.split(sums[at] - counts, ends)
+        out += [(bucket, size, chunk, _packed(n)) for chunk, n in zip(same["chunk"], others)]
+    return pd.DataFrame(out, columns=["bucket", "size", "chunk", "counts"])
 
 
 def _vocabulary(rows: pd.DataFrame) -> pd.DataFrame:
@@ -257,13 +256,12 @@ def score_texts(
     by_bucket = lambda size: _counted(chunks, size, buckets).groupBy("bucket")
     sums = by_bucket(1).applyInPandas(_vocabulary, "tokens long, words long").agg(F.sum("tokens"), F.sum("words"))
     tokens, words = (n or 0 for n in sums.first())
-    totals = by_bucket(order).applyInPandas(_totals, "size int, chunk long, keys binary, counts binary")
+    elsewhere = by_bucket(order).applyInPandas(_seen_elsewhere, "bucket long, size int, chunk long, counts binary")
 
     def run(rows: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         grams = Grams(rows["text"], rows["trained"], order)
-        for size, keys, counts in zip(other["size"], other["keys"], other["counts"]):
-            at = np.searchsorted(grams.keys[size - 1], _keys(keys))
-            grams.counts[size - 1][at] = _unpacked(counts)
+        for size, parts in other.sort_values("bucket").groupby("size"):  # buckets ascend with the hashes
+            grams.counts[size - 1] += np.concatenate([_unpacked(n) for n in parts["counts"]]).astype("i8")
         model = Automaton(grams, tokens, words, prior)
         codes, starts = grams.at[0], grams.ends - grams.lengths + 1
         start = model.after[codes[0]]
@@ -275,7 +273,7 @@ def score_texts(
         })
 
     kind = chunks.schema["id"].dataType.simpleString()
-    scored = chunks.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInPandas(
+    scored = chunks.groupBy("chunk").cogroup(elsewhere.groupBy("chunk")).applyInPandas(
         run, f"id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", id_col)
