@@ -73,6 +73,27 @@ def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     return type_pair_lines(raw.select(*UPLOAD_TEXT_COLUMNS))
 
 
+def load_pair_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load CSV pair files with a header and keep every record, broken ones too.
+
+    Files lie in folders ``file_name=<name>/loaded_at=<time>`` below ``path``.
+    Fields keep their exact text, line breaks inside quotes included; an empty
+    field is NULL. A record without exactly the seven fields has only its file,
+    its time of loading and ``broken_text``, the record as written. A file is
+    read by one task, as its quotes decide where records end.
+    """
+    fields = [T.StructField(c, T.StringType()) for c in [*UPLOAD_TEXT_COLUMNS, "broken_text", "file_name", "loaded_at"]]
+    raw = spark.read.schema(T.StructType(fields)).csv(
+        path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"', mode="PERMISSIVE",
+        columnNameOfCorruptRecord="broken_text",
+    )
+    whole = F.col("broken_text").isNull()
+    typed = type_pair_lines(raw.withColumns({c: F.when(whole, F.col(c)) for c in UPLOAD_TEXT_COLUMNS}))
+    return typed.select(
+        "file_name", F.col("loaded_at").cast("timestamp_ntz"), *LABELLED_PAIR_SCHEMA.names, "broken_text"
+    )
+
+
 def type_pair_lines(lines: DataFrame) -> DataFrame:
     """Type raw pair lines: parse the time, keep every text field exactly.
 
