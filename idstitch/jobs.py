@@ -262,6 +262,13 @@ def pairwise_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.pairwise_label_agreement(labelled, res.lookup)
 
 
+def weakest_merging_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where groups join people labelled as different: the least-sighted link that each join hangs on."""
+    windowed = _windowed(spark, tables_dir)
+    labelled = quality.labelled_identifiers(windowed)
+    return quality.weakest_merging_links(labelled, _standard_run(spark, tables_dir), windowed)
+
+
 def tune_z_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.tune_z_threshold(
         _pairs(spark, tables_dir), as_of=STANDARD["as_of"], window_days=STANDARD["window_days"],

@@ -131,10 +131,15 @@ def bridge_links(res, windowed: DataFrame) -> DataFrame:
     bridges = bridges.select(
         F.least("child", "parent").alias("a"), F.greatest("child", "parent").alias("b")
     ).checkpoint(eager=True)
+    return with_sightings(bridges, res, windowed).drop("a", "b")
+
+
+def with_sightings(links: DataFrame, res, windowed: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` with the text of both ends and ``n_sightings``, the observations of either order."""
     d = res.dictionary.select("node_id", "value", "type")
     da = d.select(F.col("node_id").alias("a"), F.col("value").alias("value_a"), F.col("type").alias("type_a"))
     db = d.select(F.col("node_id").alias("b"), F.col("value").alias("value_b"), F.col("type").alias("type_b"))
-    named = bridges.join(da, "a").join(db, "b")
+    named = links.join(da, "a").join(db, "b")
     by_type = res.params.get("match_on") != "value"
     keys = ["node_1", "type_1", "node_2", "type_2"] if by_type else ["node_1", "node_2"]
     rows = windowed.where(F.col("node_1").isNotNull() & F.col("node_2").isNotNull())
@@ -157,4 +162,4 @@ def bridge_links(res, windowed: DataFrame) -> DataFrame:
     total = F.coalesce(F.col("_f"), F.lit(0)) + F.when(same_text, F.lit(0)).otherwise(
         F.coalesce(F.col("_r"), F.lit(0))
     )
-    return out.select("value_a", "type_a", "value_b", "type_b", total.cast("long").alias("n_sightings"))
+    return out.select("a", "b", "value_a", "type_a", "value_b", "type_b", total.cast("long").alias("n_sightings"))
