@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from idstitch.operators import components as cc
 from idstitch.operators import encode, graph, outliers, prepare
-from idstitch.plans import feed, identities, people, pipeline, quality, relations, reports, runs
+from idstitch.plans import feed, identities, people, pipeline, profiles, quality, relations, reports, runs
 from idstitch.sources import known_ids as known
 from idstitch.sources import store, uploads
 from idstitch.streaming import pairs as streams
@@ -203,6 +203,18 @@ def daily_active_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.active_people(_people(spark, tables_dir), dt.date(2023, 10, 10), dt.date(2025, 7, 1))
 
 
+def build_person_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per person with current contacts; replaces the stored table."""
+    path = store.job_dir(spark, "person-profiles", tables_dir)
+    store.publish(profiles.person_profiles(_people(spark, tables_dir)), path)
+    return store.read_table(spark, path)
+
+
+def source_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How people move from one source system to the next."""
+    return profiles.source_journeys(_people(spark, tables_dir))
+
+
 def publish_identity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unique identifier -> group lookup, replaced atomically."""
     path = store.job_dir(spark, "identity-lookup", tables_dir)
