@@ -69,13 +69,15 @@ def test_job_equals_plain_python(spark, sf0001):
     run = brute.resolve(brute.read_rows(f"{sf0001}/id_pairs.parquet"))
     seen, expected_groups = defaultdict(int), defaultdict(set)
     for row, edges in zip(run.window, run.row_edges):
-        for link in {(min(e), max(e)) for e in edges if not run.outlier[e]}:
+        for link in {(min(e), max(e)) for e in edges}:
             seen[link] += 1
         for n in "12":
             if row["expected_group"] is not None and row[f"node_{n}"] is not None:
                 expected_groups[run.node_id[row[f"node_{n}"], row[f"type_{n}"]]].add(row["expected_group"])
     labels = {node: min(groups) for node, groups in expected_groups.items() if len(groups) == 1}
-    ranked = sorted((link for link in seen if link[0] != link[1]), key=lambda link: (-seen[link], link))
+    # A link needs one order that is no outlier; sightings of both orders count.
+    links = {(min(e), max(e)) for e in run.edges if e[0] != e[1] and not run.outlier[e]}
+    ranked = sorted(links, key=lambda link: (-seen[link], link))
     merging = _one_by_one([(*link, rank) for rank, link in enumerate(ranked)], labels)
     expected = {(*run.ident(a), *run.ident(b), seen[a, b]) for a, b in (ranked[rank] for rank in merging)}
     found = jobs.weakest_merging_links(spark, sf0001).collect()
