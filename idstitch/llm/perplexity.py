@@ -209,29 +209,34 @@ def _counted(chunks: DataFrame, order: int, buckets: int) -> DataFrame:
     return chunks.select("chunk", "text", "trained").mapInPandas(run, _COUNTS)
 
 
-def _added_up(rows: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """The chunks' hashes, their counts in a row, each one's place among the distinct hashes, and the sums there."""
-    keys = [_keys(k) for k in rows["keys"]]
-    counts = np.concatenate([_unpacked(c) for c in rows["counts"]])
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return keys, counts, at, np.bincount(at, counts, len(distinct)).astype("u8")
+def _by_chunk(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each chunk's sorted distinct hashes and their counts; a chunk that was read in pieces has several rows."""
+    for chunk, parts in rows.groupby("chunk"):
+        keys = np.concatenate([_keys(k) for k in parts["keys"]])
+        counts = np.concatenate([_unpacked(c) for c in parts["counts"]])
+        if len(parts) > 1:
+            keys, at = np.unique(keys, return_inverse=True)
+            counts = np.bincount(at, counts, len(keys)).astype("u8")
+        yield chunk, keys, counts
 
 
 def _seen_elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each chunk, how often other chunks saw its n-grams, in the order of their hashes."""
+    """For each chunk, how often other chunks saw its n-grams, in the order of their hashes.
+
+    The first row for single words also has the training texts' tokens in this
+    bucket, and the distinct ones.
+    """
     out = []
     for (bucket, size), same in rows.groupby(["bucket", "size"]):
-        keys, counts, at, sums = _added_up(same)
-        ends = np.cumsum([len(k) for k in keys])[:-1]
-        others = np.split(sums[at] - counts, ends)
-        out += [(bucket, size, chunk, _packed(n)) for chunk, n in zip(same["chunk"], others)]
-    return pd.DataFrame(out, columns=["bucket", "size", "chunk", "counts"])
-
-
-def _vocabulary(rows: pd.DataFrame) -> pd.DataFrame:
-    """Tokens of the training texts, and distinct ones."""
-    sums = _added_up(rows)[-1]
-    return pd.DataFrame({"tokens": [int(sums.sum())], "words": [int((sums > 0).sum())]})
+        chunks, keys, counts = zip(*_by_chunk(same))
+        ends, counts = np.cumsum([len(k) for k in keys])[:-1], np.concatenate(counts)
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(at, counts, len(distinct)).astype("u8")
+        seen = (int(sums.sum()), int((sums > 0).sum())) if size == 1 else (0, 0)
+        for chunk, others in zip(chunks, np.split(sums[at] - counts, ends)):
+            out.append((bucket, size, chunk, _packed(others), *seen))
+            seen = (0, 0)
+    return pd.DataFrame(out, columns=["bucket", "size", "chunk", "counts", "tokens", "words"])
 
 
 def score_texts(
@@ -253,10 +258,13 @@ def score_texts(
         F.coalesce(trained, F.lit(False)).alias("trained"),
     ))
     buckets = max(32, chunks.select("chunk").distinct().count() // CHUNKS_A_BUCKET)
-    by_bucket = lambda size: _counted(chunks, size, buckets).groupBy("bucket")
-    sums = by_bucket(1).applyInPandas(_vocabulary, "tokens long, words long").agg(F.sum("tokens"), F.sum("words"))
-    tokens, words = (n or 0 for n in sums.first())
-    elsewhere = by_bucket(order).applyInPandas(_seen_elsewhere, "bucket long, size int, chunk long, counts binary")
+    elsewhere = written(
+        _counted(chunks, order, buckets).groupBy("bucket").applyInPandas(
+            _seen_elsewhere, "bucket long, size int, chunk long, counts binary, tokens long, words long"
+        ), "perplexity-counts", codec="zstd",
+    )
+    tokens, words = (n or 0 for n in elsewhere.agg(F.sum("tokens"), F.sum("words")).first())
+    elsewhere = elsewhere.drop("tokens", "words")
 
     def run(rows: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         grams = Grams(rows["text"], rows["trained"], order)

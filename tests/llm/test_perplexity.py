@@ -60,6 +60,22 @@ def test_equals_plain_probabilities(spark, monkeypatch, order, chunk):
     assert [r.score for r in found] == pytest.approx([e[3] for e in expected])
 
 
+def test_chunks_read_in_pieces(spark):
+    """A chunk may hold more rows than Spark hands to Python at a time."""
+    rng = random.Random(5)
+    texts = [prose(rng, rng.randrange(30), 25) for _ in range(100)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        found = perplexity.score_texts(documents(spark, texts), F.col("doc_id") % 4 > 0).orderBy("doc_id").collect()
+    finally:
+        spark.conf.set(size, before)
+    expected = _brute(texts, [i % 4 > 0 for i in range(100)], perplexity.ORDER)
+    assert [(r.n_tokens, r.n_known) for r in found] == [e[:2] for e in expected]
+    assert [r.score for r in found] == pytest.approx([e[3] for e in expected])
+
+
 def test_odd_texts_and_no_training(spark):
     docs = documents(spark, ODD_TEXTS).withColumn("chunk", F.lit("other"))
     found = perplexity.score_texts(docs, F.lit(True)).collect()
