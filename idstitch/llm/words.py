@@ -17,13 +17,18 @@ _NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum()
 #: Runs of letters.
 WORD = re.compile(rf"[^\W_{_NUMBERS}]+")
 
+#: The same where the only signs for numbers are decimal digits; many times faster.
+_PLAIN_WORD = re.compile(r"[^\W\d_]+")
+
 #: Distinct words that a Python worker keeps looked-up results for.
 MEMORY = 300_000
 
 
 def words_of(text: str | None) -> list[str]:
     """The lower-cased words of a text, in order."""
-    return WORD.findall(text.lower()) if text else []
+    text = text.lower() if text else ""
+    found = _PLAIN_WORD.findall(text)
+    return found if "".join(found).isalpha() else WORD.findall(text)
 
 
 def count_terms(
