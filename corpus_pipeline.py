@@ -21,13 +21,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told.
+    """Predict every document's language and keep those where it can be told.
 
-    Left out are texts without letters, and texts that are mostly in letters
-    which no document of a known language has. If no document has a known
-    language, all texts with letters stay.
+    Left out are texts whose prediction is ``und``, as they have no letters, and
+    texts that are mostly in letters which no document of a known language has.
+    If no document has a known language, all texts with letters stay.
     """
-    return docs.where(language.is_covered(docs, jobs.language_model(docs)))
+    model = jobs.language_model(docs)
+    told = language.is_covered(docs, model)
+    if model.languages:
+        told &= language.language_of(docs, model)["lang_pred"] != language.UNDETERMINED
+    return docs.where(told)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,6 +53,15 @@ def test_texts_in_unknown_letters_are_left_out(spark):
     assert _kept(spark, texts + odd, langs + [None] * 3) == [*range(100), 102]
 
 
+def test_documents_stay_by_their_predicted_language(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [_text(rng, "xa", 20) for _ in range(20)]
+    monkeypatch.setattr(language, "language_of", lambda df, model: F.struct(
+        F.when(F.col("text") == texts[3], "und").otherwise("xa").alias("lang_pred")
+    ))
+    assert _kept(spark, texts, ["xa"] * 20) == [i for i in range(20) if i != 3]
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Made-up insults: two fixed words, and a stem with changing ends."""
     rng = random.Random(2)
