@@ -2,7 +2,7 @@
 
 Both are level-synchronous breadth-first searches run as DataFrame joins,
 one round per level (the number of rounds is the groups' depth, not their
-size); each round is checkpointed.
+size); each round is written to files.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from idstitch.operators.outliers import NORMAL
 from idstitch.plans.reports import group_anchors
+from idstitch.sources import store
 
 
 #: Tables that one plan stacks before they are written as one.
@@ -31,7 +32,7 @@ def normal_links(seeded: DataFrame) -> DataFrame:
     one = e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     return one.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         one.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint(eager=True)
+    ).transform(store.as_files)
 
 
 def anchor_nodes(res) -> DataFrame:
@@ -51,7 +52,7 @@ def bfs_levels(arcs: DataFrame, roots: DataFrame) -> DataFrame:
     """
     frontier = roots.select(
         F.col("node"), F.lit(0).alias("hops"), F.lit(None).cast("long").alias("parent")
-    ).checkpoint(eager=True)
+    ).transform(store.as_files)
     levels, recent = [frontier], frontier
     for k in itertools.count(1):
         step = frontier.join(arcs, frontier["node"] == arcs["src"]).groupBy(arcs["dst"].alias("node")).agg(
@@ -59,18 +60,18 @@ def bfs_levels(arcs: DataFrame, roots: DataFrame) -> DataFrame:
         )
         fresh = step.join(recent.select("node"), "node", "left_anti").select(
             "node", F.lit(k).alias("hops"), "parent"
-        ).checkpoint(eager=True)
+        ).transform(store.as_files)
         if fresh.isEmpty():
             return _stacked(levels)
         levels.append(fresh)
         if len(levels) > MOST_TABLES:
-            levels = [_stacked(levels).checkpoint(eager=True)]
+            levels = [_stacked(levels).transform(store.as_files)]
         recent, frontier = frontier.unionByName(fresh), fresh
 
 
 def hops_from_anchor(res) -> DataFrame:
     """Each grouped identifier with its group's anchor and its hop distance from it."""
-    anchors = anchor_nodes(res).checkpoint(eager=True)
+    anchors = anchor_nodes(res).transform(store.as_files)
     arcs = normal_links(res.edges)
     levels = bfs_levels(arcs, anchors.select(F.col("node_id").alias("node")))
     d = res.dictionary.select("node_id", "value", "type")
@@ -111,7 +112,7 @@ def bridge_links(res, windowed: DataFrame) -> DataFrame:
         b = lv.select(F.col("_n").alias("_yn"), F.col("_h").alias("yh"), F.col("_p").alias("yp"))
         return w.join(a, w["x"] == a["_xn"]).join(b, w["y"] == b["_yn"]).select("x", "y", "xh", "xp", "yh", "yp")
 
-    walkers = non_tree.checkpoint(eager=True)
+    walkers = non_tree.transform(store.as_files)
     covered = []
     while walkers.limit(1).count():
         pos = positions(walkers)
@@ -120,17 +121,17 @@ def bridge_links(res, windowed: DataFrame) -> DataFrame:
         cov = pos.select(
             F.explode(F.array(F.when(move_x, F.col("x")), F.when(move_y, F.col("y")))).alias("child")
         ).where(F.col("child").isNotNull()).distinct()
-        covered.append(cov.checkpoint(eager=True))
+        covered.append(cov.transform(store.as_files))
         if len(covered) > MOST_TABLES:
-            covered = [_stacked(covered).distinct().checkpoint(eager=True)]
+            covered = [_stacked(covered).distinct().transform(store.as_files)]
         walkers = pos.select(
             F.when(move_x, F.col("xp")).otherwise(F.col("x")).alias("x"),
             F.when(move_y, F.col("yp")).otherwise(F.col("y")).alias("y"),
-        ).where(F.col("x") != F.col("y")).distinct().checkpoint(eager=True)
+        ).where(F.col("x") != F.col("y")).distinct().transform(store.as_files)
     bridges = tree.join(_stacked(covered), "child", "left_anti") if covered else tree
     bridges = bridges.select(
         F.least("child", "parent").alias("a"), F.greatest("child", "parent").alias("b")
-    ).checkpoint(eager=True)
+    ).transform(store.as_files)
     return with_sightings(bridges, res, windowed).drop("a", "b")
 
 

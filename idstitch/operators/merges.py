@@ -19,26 +19,15 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idstitch.sources.store import work_dir
+from idstitch.sources.store import as_files
 
 #: Rank of a link that does not exist: weaker than all.
 NEVER = (1 << 63) - 1
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Unlike a checkpoint, a file has its true size in later plans. Estimates from
-    joins of joins would grow with every pass until planning takes forever.
-    """
-    path = work_dir(df.sparkSession, "merging-links")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _counted(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """``df``, stored, and for how many of its rows the condition holds."""
-    df = _stored(df)
+    df = as_files(df)
     return df, df.where(condition).count()
 
 
@@ -75,7 +64,7 @@ def _joined(links: DataFrame, picks: DataFrame) -> DataFrame:
         roots = picks.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
         links = links.join(roots, end, "left").withColumn(end, F.coalesce(f"root_{end}", end)).drop(f"root_{end}")
     pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return _stored(links.where("a != b").groupBy(*pair).agg(F.min("rank").alias("rank")))
+    return as_files(links.where("a != b").groupBy(*pair).agg(F.min("rank").alias("rank")))
 
 
 def merging_links(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -93,7 +82,7 @@ def merging_links(links: DataFrame, labels: DataFrame) -> DataFrame:
         links = _joined(links, picks)
 
     # From rank ``mixed`` on, a node's part has several labels.
-    nodes = _stored(labels.select("node", "label", F.lit(NEVER).alias("mixed")))
+    nodes = as_files(labels.select("node", "label", F.lit(NEVER).alias("mixed")))
     # Links inside a node; whether they join different labels shows once all stronger links are in.
     inside = links.select("rank", F.col("a").alias("node")).limit(0)
     found = []
@@ -109,8 +98,8 @@ def merging_links(links: DataFrame, labels: DataFrame) -> DataFrame:
         roots = nodes.select(F.col("node").alias("root"), F.col("label").alias("root_label"))
         since = F.when(F.col("label") != F.col("root_label"), F.col("pick")).otherwise(F.greatest("pick", "mixed"))
         changed = gone.join(roots, "root").groupBy(F.col("root").alias("node")).agg(F.min(since).alias("since"))
-        inside, found[-1] = _stored(inside), _stored(found[-1])
-        nodes = _stored(nodes.join(gone.select("node"), "node", "left_anti").join(changed, "node", "left").select(
+        inside, found[-1] = as_files(inside), as_files(found[-1])
+        nodes = as_files(nodes.join(gone.select("node"), "node", "left_anti").join(changed, "node", "left").select(
             "node", "label", F.least("mixed", "since").alias("mixed")
         ))
         links = _joined(links, picks)

@@ -80,7 +80,7 @@ def upload_merge_preview(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     alone: its lines link the groups of their values, and values without a
     group can connect groups too. One component search serves all files.
     """
-    links = lines.groupBy("file_name", "node_1", "node_2").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    links = lines.groupBy("file_name", "node_1", "node_2").agg(F.count(F.lit(1)).alias("n")).transform(store.as_files)
     values = links.select("file_name", F.explode(F.array("node_1", "node_2")).alias("value")).distinct()
     placed = values.join(value_groups(lookup), "value", "left").withColumn(
         "_new", F.when(F.col("group_id").isNull(), F.col("value"))

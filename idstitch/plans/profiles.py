@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from idstitch.functions.columns import nulls_last_struct
 from idstitch.operators.numbering import dense_number
 from idstitch.plans.people import People
+from idstitch.sources import store
 
 #: Identifier types that a profile names the current value of.
 CONTACTS = ("customer_id", "email", "phone", "device_id")
@@ -44,7 +45,7 @@ def person_profiles(people: People, contacts: Sequence[str] = CONTACTS) -> DataF
     seen = _ends(people.windowed).groupBy("value", "type", "edge_source").agg(
         F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen")
     )
-    seen = _of_members(people, seen).checkpoint(eager=True)
+    seen = _of_members(people, seen).transform(store.as_files)
     members = seen.groupBy("group_id", "value", "type").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )

@@ -93,7 +93,7 @@ def ingest_uploads(lines: DataFrame, store_dir: str) -> DataFrame:
     registry_schema = T.StructType([T.StructField("file_name", T.StringType())])
     loaded = store.read_table(spark, registry_path, registry_schema)
     fresh = first_deliveries(lines).join(loaded, "file_name", "left_anti")
-    classified = classify_lines(fresh).checkpoint(eager=True)
+    classified = classify_lines(fresh).transform(store.as_files)
     batch = f"load-{store.current_version(spark, registry_path) or 'initial'}"
     accepted = accepted_rows(classified)
     store.publish(accepted, f"{store_dir}/pairs/{batch}")

@@ -357,7 +357,7 @@ def stream_incremental_groups(stream: DataFrame, out_dir: str, checkpoint: str)
         cond = (ends["value"] == known_ids["value"]) & ends["type"].eqNullSafe(known_ids["type"])
         _write_batch(ends.join(known_ids, cond, "left_anti"), ids_table, batch_id)
 
-        state = _state_before(spark, state_root, batch_id).checkpoint(eager=True)
+        state = _state_before(spark, state_root, batch_id).transform(store.as_files)
         pairs = batch.where(F.col("node_1").isNotNull() & F.col("node_2").isNotNull()).select(
             "node_1", "node_2"
         ).distinct()

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from idstitch.operators import graph
+from idstitch.operators.components import component_labels
 from idstitch.plans import pipeline
 from tests.helpers import pairs_df
 
@@ -19,3 +23,16 @@ def test_ring_with_a_tail(spark, monkeypatch):
     assert hops == {"r0": 0, "r1": 1, "r2": 2, "r3": 3, "r4": 3, "r5": 2, "r6": 1, "t0": 4, "t1": 5, "t2": 6}
     bridges = {frozenset((r["value_a"], r["value_b"])): r["n_sightings"] for r in graph.bridge_links(res, pairs).collect()}
     assert bridges == {frozenset(("r3", "t0")): 2, frozenset(("t0", "t1")): 1, frozenset(("t1", "t2")): 1}
+
+
+def test_long_searches_keep_their_true_size(spark, capsys):
+    """Plans are made from size estimates, which must not be multiplied in every round."""
+    rng = random.Random(8)
+    names = rng.sample(range(10_000), 200)
+    path = spark.createDataFrame(list(zip(names, names[1:])), "a long, b long")
+    found = component_labels(path)
+    assert found.select("label").distinct().count() == 1
+    capsys.readouterr()
+    found.explain(mode="cost")
+    sizes = re.findall(r"sizeInBytes=([\d.E+]+) (\w+)", capsys.readouterr().out)
+    assert sizes and all(float(n) < 1024 and unit in ("B", "KiB") for n, unit in sizes)
