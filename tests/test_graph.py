@@ -36,3 +36,12 @@ def test_long_searches_keep_their_true_size(spark, capsys):
     found.explain(mode="cost")
     sizes = re.findall(r"sizeInBytes=([\d.E+]+) (\w+)", capsys.readouterr().out)
     assert sizes and all(float(n) < 10_000 and unit in ("B", "KiB") for n, unit in sizes)
+
+
+def test_single_nodes_keep_their_own_group(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 7)], "a long, b long")
+    nodes = spark.createDataFrame([(3,), (5,), (5,)], "node long")
+    found = component_labels(links, nodes).collect()
+    groups = {r["node"]: r["label"] for r in found}
+    assert len(found) == 4 and groups[5] == 5
+    assert groups[1] == groups[2] == groups[3] in (1, 2, 3)
