@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from idstitch import jobs
 from idstitch.operators import hubs
@@ -54,6 +54,18 @@ def _hub_rows():
     return rows + [(f"c{i}", "customer_id", "kiosk", "device_id") for i in range(1, 40, 4)]
 
 
+def test_few_values_are_measured_and_all_hubs_among_them():
+    edges = {((a, s), (b, t)) for a, s, b, t in _hub_rows()}
+    counts = [Counter(e[end] for e in edges) for end in (0, 1)]
+    degrees = Counter(max(counts[0][a], counts[1][b]) for a, b in edges)
+    at_least = [(k, sum(n for d, n in degrees.items() if d >= k)) for k in sorted(degrees, reverse=True)]
+    degree, n_edges = hubs._limits(at_least, len(edges), 3.0)
+    measured = [{i for i, k in of_end.items() if k >= degree or k >= n_edges} for of_end in counts]
+    removed = _peeled(edges)
+    assert {e for e, k in removed.items() if k == 1} <= {e for e in edges if e[0] in measured[0] or e[1] in measured[1]}
+    assert 0 < len(measured[0]) + len(measured[1]) < 0.05 * (len(counts[0]) + len(counts[1]))
+
+
 def test_a_hub_that_hides_itself_is_found(spark):
     pairs = pairs_df(spark, _hub_rows())
     found = P.find_people(pairs, as_of="2024-07-01")
