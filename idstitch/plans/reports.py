@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from idstitch.functions.columns import nulls_last_struct
 from idstitch.operators.outliers import NORMAL, OUTLIER
 from idstitch.plans.pipeline import Resolution
+from idstitch.sources import store
 
 
 def group_anchors(lookup: DataFrame) -> DataFrame:
@@ -178,8 +179,9 @@ def membership_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two lookups: each identifier ``added``, ``removed``, ``changed`` or ``same``.
 
     Two identifiers' fellow-member sets are equal exactly when their groups
-    overlap completely: ``|A ∩ B| = |A| = |B|``. The overlap is counted per
-    pair of groups with one join and one aggregation (no member lists).
+    overlap completely: ``|A ∩ B| = |A| = |B|``. Identifiers with the same old and
+    new group have the same answer, so it is found once per pair of groups
+    (no member lists, and identifier text meets the answers in one join).
     """
     o = old.select("value", "type", F.col("group_id").alias("g_old"))
     n = new.select("value", "type", F.col("group_id").alias("g_new"))
@@ -188,27 +190,23 @@ def membership_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.coalesce(o["value"], n["value"]).alias("value"),
         F.when(o["value"].isNotNull(), o["type"]).otherwise(n["type"]).alias("type"),
         "g_old", "g_new",
-    )
-    old_sizes = o.groupBy("g_old").agg(F.count(F.lit(1)).alias("old_size"))
-    new_sizes = n.groupBy("g_new").agg(F.count(F.lit(1)).alias("new_size"))
-    overlap = both.where(F.col("g_old").isNotNull() & F.col("g_new").isNotNull()).groupBy(
-        "g_old", "g_new"
-    ).agg(F.count(F.lit(1)).alias("overlap"))
-    out = (
-        both.join(old_sizes, "g_old", "left")
-        .join(new_sizes, "g_new", "left")
-        .join(overlap, ["g_old", "g_new"], "left")
-    )
+    ).transform(store.as_files)
+    overlaps = both.groupBy("g_old", "g_new").agg(F.count(F.lit(1)).alias("overlap")).transform(store.as_files)
+    for side in ("old", "new"):
+        sizes = overlaps.groupBy(f"g_{side}").agg(F.sum("overlap").alias(f"{side}_size"))
+        overlaps = overlaps.join(sizes.where(F.col(f"g_{side}").isNotNull()), f"g_{side}", "left")
     status = (
         F.when(F.col("g_old").isNull(), F.lit("added"))
         .when(F.col("g_new").isNull(), F.lit("removed"))
         .when((F.col("overlap") == F.col("old_size")) & (F.col("overlap") == F.col("new_size")), F.lit("same"))
         .otherwise(F.lit("changed"))
     )
-    return out.select(
-        "value", "type", status.alias("status"),
+    answers = overlaps.select(
+        F.col("g_old").alias("_o"), F.col("g_new").alias("_n"), status.alias("status"),
         F.col("old_size").cast("long"), F.col("new_size").cast("long"),
     )
+    same_groups = F.col("g_old").eqNullSafe(F.col("_o")) & F.col("g_new").eqNullSafe(F.col("_n"))
+    return both.join(answers, same_groups).select("value", "type", "status", "old_size", "new_size")
 
 
 def value_match_merges(by_value: DataFrame, by_value_type: DataFrame) -> DataFrame:
