@@ -1,7 +1,7 @@
 """What the resolved identities are used for: lasting numbers, audience figures, upload checks.
 
 ``lookup`` is always the identity lookup of a run: one row per identifier,
-``(value, type, group_id, n_members)``.
+``(value, type, group_id)``. Group sizes are not needed.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def upload_merge_preview(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     values = links.select("file_name", F.explode(F.array("node_1", "node_2")).alias("value")).distinct()
     placed = values.join(value_groups(lookup), "value", "left").withColumn(
         "_new", F.when(F.col("group_id").isNull(), F.col("value"))
-    )
+    ).transform(store.as_files)
     # A node is an existing group or a new value, as one file sees it.
     nodes = dense_number(
         placed.select("file_name", "group_id", "_new").distinct(), [F.col("file_name"), F.col("group_id"), F.col("_new")],

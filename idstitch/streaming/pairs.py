@@ -429,7 +429,8 @@ def stream_windowed_resolution(
         cutoff = prepare.lookback_cutoff(end, window_days)
         stored = stored.where(F.col("day") >= F.lit(cutoff.isoformat()).cast("date"))
         res = pipeline.run_resolution(
-            stored, window_days=window_days, as_of=end, z_threshold=z_threshold, match_on=match_on
+            stored, window_days=window_days, as_of=end, z_threshold=z_threshold, match_on=match_on,
+            first_sightings=False,
         )
         store.publish(res.groups, f"{out_dir}/groups")
 
