@@ -2,8 +2,8 @@
 
 The model is a backoff automaton. Each n-gram that training saw is a state; its
 arcs are the words seen after it, and a failure arc leads to the state without
-the first word, at the price of the backoff weight. A text is read once from
-left to right: the reader carries the state and adds up log-probabilities.
+the first word, at the price of the backoff weight. Texts are read once, all
+tokens of a chunk together, and the weights of a text's arcs add up to its score.
 
 The model of a large corpus fits no single machine, and a text needs only few of
 its n-grams. So texts are dealt into chunks of bounded size. Every chunk sends
@@ -101,53 +101,41 @@ class Automaton:
     """The part of the model that the texts of ``grams`` can reach, with counts of the whole corpus."""
 
     def __init__(self, grams: Grams, tokens: int, words: int, prior: float):
-        order, counts = len(grams.keys), grams.counts
-        first = np.cumsum([1] + [len(k) for k in grams.keys])  # the root is state 0
-        self.width = len(grams.keys[0])
+        counts = grams.counts
+        self.at = grams.at
         self.base = np.log10((counts[0] + ADDED) / (tokens + ADDED * (words + 1)))
-        self.arcs: dict[int, int] = {}
-        weights, after = [self.base], []
-        self.backoff, self.failure = [0.0], [0]
+        #: For each size, whether the arc that ends in an n-gram exists, and its weight; the root has one for every word.
+        self.arcs, self.weights = [np.ones(len(counts[0]), bool)], [self.base]
+        #: For each size, the weight of a state's failure arc.
+        self.backoff: list[np.ndarray] = []
         shorter = 10.0**self.base
-        for size in range(1, order + 1):
-            at, seen = grams.at[size - 1], counts[size - 1] > 0
-            place = np.zeros(len(seen), "i8")  # a token where the n-gram ends
+        for size in range(2, len(counts) + 1):
+            at = self.at[size - 1]
+            place = np.zeros(len(counts[size - 1]), "i8")  # a token where the n-gram ends
             place[at[at >= 0]] = np.flatnonzero(at >= 0)
-            suffix = grams.at[size - 2][place] if size > 1 else np.zeros(len(seen), "i8")
-            suffix_state = first[size - 2] + suffix if size > 1 else suffix
-            if size == 1:
-                self.arcs.update(zip(range(self.width), range(self.width)))
-            else:
-                before = grams.at[size - 2][place - 1]
-                chance = (counts[size - 1] + prior * shorter[suffix]) / (counts[size - 2][before] + prior)
-                arc = (first[size - 2] + before) * self.width + grams.at[0][place]
-                start = sum(map(len, weights))
-                self.arcs.update(zip(arc[seen].tolist(), (start + np.flatnonzero(seen)).tolist()))
-                weights.append(np.log10(chance))
-                shorter = chance
-            own = first[size - 1] + np.arange(len(seen))
-            after.append(np.where(seen, own, suffix_state) if size < order else suffix_state)
-            if size < order:
-                self.backoff += np.log10(prior / (counts[size - 1] + prior)).tolist()
-                self.failure += suffix_state.tolist()
-        self.weights, self.after = np.concatenate(weights).tolist(), np.concatenate(after).tolist()
-        if order == 1:
-            self.after = [0] * self.width
-
-    def read(self, words: list[int], state: int) -> float:
-        """Log10 probability of a text's words, read from a state on."""
-        arcs, width, weights, after, backoff, failure = (
-            self.arcs, self.width, self.weights, self.after, self.backoff, self.failure
-        )
-        total = 0.0
-        for word in words:
-            arc = arcs.get(state * width + word)
-            while arc is None:
-                total += backoff[state]
-                state = failure[state]
-                arc = arcs.get(state * width + word)
-            total += weights[arc]
-            state = after[arc]
+            suffix, before = self.at[size - 2][place], self.at[size - 2][place - 1]
+            shorter = (counts[size - 1] + prior * shorter[suffix]) / (counts[size - 2][before] + prior)
+            self.arcs.append(counts[size - 1] > 0)
+            self.weights.append(np.log10(shorter))
+            self.backoff.append(np.log10(prior / (counts[size - 2] + prior)))
+
+    def read(self) -> np.ndarray:
+        """Log10 probability of each token, given those before it in its text.
+
+        The state before a token is the longest n-gram seen that ends there. It
+        can be told for all tokens at once, so they take their failure arcs
+        together, from the longest states down, until each has an arc to follow.
+        """
+        total = np.zeros(len(self.at[0]))
+        waiting = np.arange(len(total))
+        for size in range(len(self.at), 0, -1):
+            gram = self.at[size - 1][waiting]
+            found = (gram >= 0) & self.arcs[size - 1][gram]
+            total[waiting[found]] += self.weights[size - 1][gram[found]]
+            if size > 1:  # an n-gram that was not seen is no state, and its failure weighs nothing
+                failed = waiting[~found & (gram >= 0)]
+                total[failed] += self.backoff[size - 2][self.at[size - 2][failed - 1]]
+            waiting = waiting[~found]
         return total
 
 
@@ -272,12 +260,11 @@ def score_texts(
             grams.counts[size - 1] += np.concatenate([_unpacked(n) for n in parts["counts"]]).astype("i8")
         model = Automaton(grams, tokens, words, prior)
         codes, starts = grams.at[0], grams.ends - grams.lengths + 1
-        start = model.after[codes[0]]
         return pd.DataFrame({
             "id": rows["id"], "trained": rows["trained"], "n_tokens": grams.lengths,
             "n_known": np.add.reduceat(grams.counts[0][codes] > 0, starts, dtype="i8"),
             "train_tokens": tokens, "base_score": np.add.reduceat(model.base[codes], starts),
-            "score": [model.read(codes[s : e + 1].tolist(), start) for s, e in zip(starts, grams.ends)],
+            "score": np.add.reduceat(model.read(), starts),
         })
 
     kind = chunks.schema["id"].dataType.simpleString()

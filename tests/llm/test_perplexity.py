@@ -2,8 +2,10 @@
 
 import math
 import random
+import time
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,14 @@ def test_word_order_counts(spark):
     docs = documents(spark, texts + shuffled)
     scores = [r.score for r in perplexity.score_texts(docs, F.col("doc_id").between(100, 599)).orderBy("doc_id").collect()]
     assert sum(a > b for a, b in zip(scores[:100], scores[600:])) == 100
+
+
+def test_reading_takes_less_time_than_counting():
+    rng = random.Random(3)
+    texts = pd.Series([" ".join(f"w{rng.randrange(20_000)}" for _ in range(1_000)) for _ in range(300)])
+    start = time.process_time()
+    grams = perplexity.Grams(texts, pd.Series([True] * len(texts)), perplexity.ORDER)
+    counted = time.process_time()
+    scores = perplexity.Automaton(grams, int(grams.lengths.sum()), len(grams.keys[0]), perplexity.PRIOR).read()
+    assert len(scores) == grams.lengths.sum() + 1
+    assert time.process_time() - counted < counted - start
