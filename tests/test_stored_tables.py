@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from idstitch import jobs
@@ -62,3 +64,22 @@ def test_hub_alerts_are_not_repeated_by_a_restart(spark, sf0001):
     first = jobs.stream_hub_alerts(spark, sf0001).collect()
     again = jobs.stream_hub_alerts(spark, sf0001).collect()
     assert first and sorted(map(str, again)) == sorted(map(str, first))
+
+
+def test_written_steps_leave_no_shuffles(spark):
+    """A long job would otherwise hold the shuffles of all its steps on disk."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        blocks = disk.getAllBlocks()
+        return {name for name in (blocks.apply(i).toString() for i in range(blocks.size())) if name.startswith("shuffle")}
+
+    before = shuffles()
+    found = store.as_files(spark.range(1_000).groupBy((F.col("id") % 100).alias("k")).count())
+    store.publish(found.groupBy("count").agg(F.max("k")), store.work_dir(spark, "test"))
+    for _ in range(50):  # they are removed in the background
+        if shuffles() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= before
+    assert found.count() == 100
