@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from idstitch.operators import graph
+from idstitch.operators import components, graph
 from idstitch.operators.components import component_labels
 from idstitch.plans import pipeline
+from idstitch.sources import store
 from tests.helpers import pairs_df
 
 RING = [(f"r{i}", "x", f"r{(i + 1) % 7}", "x") for i in range(7)]
@@ -45,3 +46,18 @@ def test_single_nodes_keep_their_own_group(spark):
     groups = {r["node"]: r["label"] for r in found}
     assert len(found) == 4 and groups[5] == 5
     assert groups[1] == groups[2] == groups[3] in (1, 2, 3)
+
+
+def test_large_rounds_copy_no_table_to_every_task(spark, monkeypatch):
+    plans, write = [], store.as_files
+
+    def noted(df, folder=None):
+        if df.columns == ["a", "b"]:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, folder)
+
+    monkeypatch.setattr(store, "as_files", noted)
+    monkeypatch.setattr(components, "MOST_COPIED", 0)
+    found = component_labels(spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long"))
+    assert found.select("label").distinct().count() == 1 and found.count() == 51
+    assert len(plans) > 2 and not any("BroadcastHashJoin" in plan for plan in plans)
